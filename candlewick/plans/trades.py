@@ -97,3 +97,9 @@ def records_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from candlewick.operators.serving import latest_per_symbol
     summary = latest_per_symbol(candle_backfill(spark, data_dir))
     return C.candle_change(summary)
+
+
+def republish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated accepted trades encoded as transport records for a clean trade topic."""
+    from candlewick.operators.publish import encode_trades
+    return encode_trades(deduplicated_trades(spark, data_dir))
