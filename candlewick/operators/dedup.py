@@ -45,3 +45,46 @@ def dedup_unbounded(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
                     event_time: str = "event_time", delay: str = "15 seconds") -> DataFrame:
     """Streaming dedup that remembers every key forever (state grows with distinct keys)."""
     return stream.withWatermark(event_time, delay).dropDuplicates(list(keys))
+
+
+def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
+                          order: Sequence[str] = DEFAULT_ORDER, event_ms: str = "trade_ts",
+                          event_time: str = "event_time", delay: str = "15 seconds",
+                          retention_ms: int | None = None) -> DataFrame:
+    """Streaming dedup with the batch rule: the first copy by ``order`` wins, late copies never count.
+
+    Per key and micro-batch the copy with the smallest ``order`` tuple is
+    chosen; a key seen in an earlier batch emits nothing again.  The chosen
+    copy is dropped (and the key still marked seen) when its event time is
+    behind the watermark, so a window never gains a trade the batch result
+    would not hold.  Rows are grouped by key on Spark's keyed state store and
+    handed to pandas in Arrow batches.
+
+    Keys are remembered for ``retention_ms`` beyond their event time, or
+    forever when it is None: ids can repeat days apart, and forgetting one
+    lets its next copy through.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    order = list(order)
+    schema = stream.schema
+
+    def choose(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        best = rows.sort_values(order, kind="mergesort").head(1)
+        event = int(best[event_ms].iloc[0])
+        state.update((event,))
+        if retention_ms is not None:
+            state.setTimeoutTimestamp(max(event, state.getCurrentWatermarkMs()) + int(retention_ms))
+        if event >= state.getCurrentWatermarkMs():
+            yield best
+
+    timeout = GroupStateTimeout.EventTimeTimeout if retention_ms is not None else GroupStateTimeout.NoTimeout
+    watermarked = stream.withWatermark(event_time, delay)
+    return watermarked.groupBy(*keys).applyInPandasWithState(choose, schema, "first_event_ms long", "append", timeout)

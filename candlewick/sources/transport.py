@@ -11,6 +11,11 @@ from candlewick.sources.tables import read_table
 
 TRANSPORT_COLUMNS = [f.name for f in TRANSPORT_RECORD.fields]
 
+# Replay order of a captured topic: a consumer reads all partitions side by
+# side, so records come roughly in broker append time, each partition in
+# offset order.
+CONSUMER_ORDER = ("timestamp", "partition", "offset")
+
 
 def read_records(spark: SparkSession, data_dir: str, table: str = "trade_records") -> DataFrame:
     """A captured topic table in the Kafka source's shape, as a batch DataFrame."""
@@ -39,18 +44,19 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 
 def spool_for_replay(records: DataFrame, path: str,
-                     records_per_file: int = DEFAULTS.max_records_per_trigger) -> str:
-    """Lay a captured topic table out as a replayable file stream.
-
-    Records are range-partitioned and sorted by (partition, offset), the
-    order a consumer would read them, and written in files of at most
-    ``records_per_file`` records, so that a file stream reading one file per
-    trigger admits at most that many records per trigger, like the Kafka
-    source's per-trigger cap.
+                     records_per_file: int = DEFAULTS.max_records_per_trigger,
+                     order: tuple[str, ...] = ("partition", "offset")) -> str:
+    """Lay a captured table out as a replayable file stream.
+
+    Rows are range-partitioned and sorted by ``order`` (for a topic,
+    partition and offset: the order a consumer reads them) and written in
+    files of at most ``records_per_file`` rows, so that a file stream reading
+    one file per trigger admits at most that many rows per trigger, like the
+    Kafka source's per-trigger cap.
     """
     n = max(1, records.rdd.getNumPartitions())
-    (records.repartitionByRange(n, "partition", "offset")
-     .sortWithinPartitions("partition", "offset")
+    (records.repartitionByRange(n, *order)
+     .sortWithinPartitions(*order)
      .write.mode("errorifexists")
      .option("maxRecordsPerFile", records_per_file)
      .parquet(path))
