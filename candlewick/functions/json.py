@@ -57,8 +57,15 @@ def is_number(v: Column) -> Column:
 
 
 def is_integer(v: Column) -> Column:
+    """The field is a JSON integer literal.
+
+    Variants normalize numbers: ``1.0`` is stored as ``DECIMAL(1,0)`` while an
+    integer literal that fits a long is ``BIGINT``.  A zero-scale decimal is
+    therefore an integer literal only when it has too many digits for a long.
+    """
     t = json_type(v)
-    return F.coalesce(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
+    return F.coalesce(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$"),
+                      F.lit(False))
 
 
 def as_string(v: Column) -> Column:
