@@ -129,8 +129,7 @@ class AnomalySink:
 
     def _with_detected_at(self, spark, stamped: DataFrame, batch_id: int) -> DataFrame:
         try:
-            earlier = (lake.read_versions(spark, self.table_path)
-                       .where(F.col("batch_id") < batch_id)
+            earlier = (lake.read_versions(spark, self.table_path, before_batch=batch_id)
                        .groupBy(*ANOMALY_KEY).agg(F.min("detected_at").alias("_first")))
         except AnalysisException:
             return stamped.withColumn("detected_at", F.col("updated_at"))
@@ -167,7 +166,7 @@ def batch_write_time(spark, path: str, batch_id: int, clock=None) -> int:
     The first run takes the clock; a replay reuses the ``updated_at`` already
     stored in that batch's part, so replaying changes nothing.
     """
-    part = lake.part_path(path, f"b{int(batch_id):012d}")
+    part = lake.part_path(path, lake.batch_label(batch_id))
     try:
         row = spark.read.parquet(part).agg(F.max(F.unix_micros("updated_at"))).first()
         if row is not None and row[0] is not None:
