@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import json as J
+from candlewick.functions.rows import keep_where
 from candlewick.functions.text import is_utf8
 from candlewick.functions.times import in_trade_time_range
 from candlewick.operators.decode import typed_trade, with_parsed
@@ -64,19 +65,21 @@ def check_records(records: DataFrame) -> DataFrame:
 def accepted(checked: DataFrame) -> DataFrame:
     """Records meeting the contract as trades: symbol upper-cased, event time derived."""
     t = F.col("trade")
-    return checked.where(F.col("reason").isNull()).select(
+    return keep_where(
+        checked, F.col("reason").isNull(),
         t.trade_id.alias("trade_id"), t.exchange.alias("exchange"),
         F.upper(t.symbol).alias("symbol"),
         t.price.alias("price"), t.quantity.alias("quantity"), t.side.alias("side"),
         t.trade_ts.alias("trade_ts"), t.ingest_ts.alias("ingest_ts"),
-        "partition", "offset",
+        F.col("partition").alias("partition"), F.col("offset").alias("offset"),
         F.timestamp_millis(t.trade_ts).alias("event_time"),
     )
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Records the contract refuses, with partition, offset, text and reason."""
-    return checked.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+    return keep_where(checked, F.col("reason").isNotNull(),
+                      *[F.col(c).alias(c) for c in ("partition", "offset", "value", "reason")])
 
 
 def contract_trades(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import json as J
+from candlewick.functions.rows import keep_where
 from candlewick.functions.text import is_utf8, utf8_text
 from candlewick.functions.times import millis_to_timestamp
 from candlewick.schemas import INTEGER_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, TRADE_FIELDS
@@ -71,7 +72,8 @@ def valid_trades(decoded: DataFrame) -> DataFrame:
     t = F.col("trade")
     keep = (t.isNotNull() & t.trade_id.isNotNull() & t.symbol.isNotNull()
             & (t.price > 0) & (t.quantity >= 0))
-    return decoded.where(keep).select(
+    return keep_where(
+        decoded, keep,
         *[t[f].alias(f) for f in TRADE_FIELDS],
         F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"),
@@ -86,4 +88,4 @@ def malformed_records(decoded: DataFrame) -> DataFrame:
     price, quantity or symbol is in neither.
     """
     t = F.col("trade")
-    return decoded.where(t.isNull() | t.trade_id.isNull()).select(F.col("json").alias("value"))
+    return keep_where(decoded, t.isNull() | t.trade_id.isNull(), F.col("json").alias("value"))

@@ -13,13 +13,13 @@ from candlewick.operators import candles as C
 from candlewick.operators import venues as V
 from candlewick.operators.dedup import dedup_earliest
 from candlewick.operators.publish import encode_trades
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, spread
 
 _OUT = ("frame_id", *V.TRADE_OUT_FIELDS)
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "venue_frames")
+    return spread(read_table(spark, data_dir, "venue_frames"))
 
 
 def coinbase_trades(spark: SparkSession, data_dir: str) -> DataFrame:

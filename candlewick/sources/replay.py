@@ -10,7 +10,7 @@ from candlewick.functions.symbols import canonical_symbol
 from candlewick.functions.text import strip_whitespace
 from candlewick.operators.decode import typed_trade
 from candlewick.schemas import TRADE_FIELDS
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, spread
 
 
 def allow_list(symbol_lists: DataFrame, list_name: str) -> DataFrame:
@@ -54,6 +54,6 @@ def scan_lines(lines: DataFrame, allowed: DataFrame) -> DataFrame:
 
 def replay_scan(spark: SparkSession, data_dir: str, list_name: str = "replay") -> DataFrame:
     """Allow-listed trades of the captured replay lines, ordered by trade time, then file and line."""
-    lines = read_table(spark, data_dir, "replay_lines")
+    lines = spread(read_table(spark, data_dir, "replay_lines"))
     allowed = allow_list(read_table(spark, data_dir, "watch_symbols"), list_name)
     return scan_lines(lines, allowed).orderBy("trade_ts", "file_name", "line_no")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.config import DEFAULTS
 from candlewick.schemas import TRANSPORT_RECORD
-from candlewick.sources.tables import read_table
+from candlewick.sources.tables import read_table, spread
 
 TRANSPORT_COLUMNS = [f.name for f in TRANSPORT_RECORD.fields]
 
@@ -19,7 +19,7 @@ CONSUMER_ORDER = ("timestamp", "partition", "offset")
 
 def read_records(spark: SparkSession, data_dir: str, table: str = "trade_records") -> DataFrame:
     """A captured topic table in the Kafka source's shape, as a batch DataFrame."""
-    return read_table(spark, data_dir, table).select(*TRANSPORT_COLUMNS)
+    return spread(read_table(spark, data_dir, table).select(*TRANSPORT_COLUMNS))
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULTS.trade_topic,
@@ -48,15 +48,14 @@ def spool_for_replay(records: DataFrame, path: str,
                      order: tuple[str, ...] = ("partition", "offset")) -> str:
     """Lay a captured table out as a replayable file stream.
 
-    Rows are range-partitioned and sorted by ``order`` (for a topic,
-    partition and offset: the order a consumer reads them) and written in
-    files of at most ``records_per_file`` rows, so that a file stream reading
-    one file per trigger admits at most that many rows per trigger, like the
-    Kafka source's per-trigger cap.
+    Rows are sorted by ``order`` across the cluster and then written in that
+    order as files of at most ``records_per_file`` rows, one file after the
+    other, because a file stream takes files in modification-time order.
+    Reading one file per trigger then admits at most that many rows per
+    trigger, like the Kafka source's per-trigger cap.  This serves replays and
+    backfills of captured tables; a live feed is read from the broker.
     """
-    n = max(1, records.rdd.getNumPartitions())
-    (records.repartitionByRange(n, *order)
-     .sortWithinPartitions(*order)
+    (records.orderBy(*order).coalesce(1)
      .write.mode("errorifexists")
      .option("maxRecordsPerFile", records_per_file)
      .parquet(path))
