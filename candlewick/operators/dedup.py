@@ -74,15 +74,19 @@ def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",)
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        if state.exists:
             return
-        best = rows.sort_values(order, kind="mergesort").head(1)
-        event = int(best[event_ms].iloc[0])
+        chunks = [b for b in batches if len(b)]
+        if not chunks:
+            return
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        best = rows if len(rows) == 1 else rows.sort_values(order, kind="mergesort").head(1)
+        event = int(best[event_ms].iat[0])
         state.update((event,))
+        watermark = state.getCurrentWatermarkMs()
         if retention_ms is not None:
-            state.setTimeoutTimestamp(max(event, state.getCurrentWatermarkMs()) + int(retention_ms))
-        if event >= state.getCurrentWatermarkMs():
+            state.setTimeoutTimestamp(max(event, watermark) + int(retention_ms))
+        if event >= watermark:
             yield best
 
     timeout = GroupStateTimeout.EventTimeTimeout if retention_ms is not None else GroupStateTimeout.NoTimeout

@@ -63,3 +63,22 @@ VENUE_FRAME = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("frame", T.StringType()),
 ])
+
+VALID_TRADE = T.StructType([*TRADE.fields,
+                            T.StructField("partition", T.IntegerType()),
+                            T.StructField("offset", T.LongType()),
+                            T.StructField("event_time", T.TimestampType())])
+
+SCORED_WINDOW = T.StructType([*ANOMALY.fields, T.StructField("flagged", T.BooleanType())])
+
+CHANGE_EVENT = T.StructType([
+    T.StructField("event", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("data", T.StringType()),
+])
+
+SUMMARY = T.StructType([f for f in CANDLE.fields if f.name in SUMMARY_COLUMNS])
+
+KEY_VALUE = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
