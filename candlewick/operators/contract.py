@@ -55,15 +55,19 @@ def check_records(records: DataFrame) -> DataFrame:
     """Every record with its typed trade and reject reason (null when accepted)."""
     p = with_parsed(records)
     return p.select(
-        "partition", "offset",
+        "partition", "offset", "timestamp",
         F.col("_text").alias("value"),
         typed_trade(F.col("_parsed")).alias("trade"),
         reject_reason(F.col("_parsed"), F.col("value")).alias("reason"),
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """Records meeting the contract as trades: symbol upper-cased, event time derived."""
+def accepted(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Records meeting the contract as trades: symbol upper-cased, event time derived.
+
+    ``extra`` names record columns to carry along (``timestamp``, the broker
+    append time, for arrival-order reports).
+    """
     t = F.col("trade")
     return keep_where(
         checked, F.col("reason").isNull(),
@@ -73,6 +77,7 @@ def accepted(checked: DataFrame) -> DataFrame:
         t.trade_ts.alias("trade_ts"), t.ingest_ts.alias("ingest_ts"),
         F.col("partition").alias("partition"), F.col("offset").alias("offset"),
         F.timestamp_millis(t.trade_ts).alias("event_time"),
+        *[F.col(c).alias(c) for c in extra],
     )
 
 

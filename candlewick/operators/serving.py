@@ -25,13 +25,21 @@ def _instant(value) -> F.Column:
     return F.to_timestamp(F.lit(str(value)))
 
 
-def latest_per_symbol(candles: DataFrame, columns=SUMMARY_COLUMNS) -> DataFrame:
-    """Per symbol, its candle with the greatest window start."""
-    values = [c for c in columns if c not in ("symbol", "window_start")]
-    return (candles.groupBy("symbol")
+def latest_per_symbol(candles: DataFrame, columns=SUMMARY_COLUMNS, keys=("symbol",)) -> DataFrame:
+    """Per symbol (or per ``keys``), its candle with the greatest window start.
+
+    An aggregate rather than a ranking window: one partial row per key and
+    input partition crosses the shuffle, so a symbol holding most candles
+    never lands whole in one task.  Window starts are unique per key, so
+    every ``max_by`` picks the same candle.
+    """
+    keys = list(keys)
+    values = [c for c in columns if c not in (*keys, "window_start")]
+    out = [*keys, *[c for c in columns if c not in keys]]
+    return (candles.groupBy(*keys)
             .agg(F.max("window_start").alias("window_start"),
                  *[F.max_by(c, "window_start").alias(c) for c in values])
-            .select(*columns))
+            .select(*out))
 
 
 def symbol_summary(candles: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from candlewick.operators import anomalies as A
 from candlewick.operators import candles as C
 from candlewick.operators import contract as K
 from candlewick.operators import decode as D
+from candlewick.operators import lateness as L
 from candlewick.operators.dedup import dedup_earliest
 from candlewick.sources.transport import read_records
 
@@ -103,3 +104,42 @@ def republish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated accepted trades encoded as transport records for a clean trade topic."""
     from candlewick.operators.publish import encode_trades
     return encode_trades(deduplicated_trades(spark, data_dir))
+
+
+# The streaming watermark delay, in milliseconds.
+WATERMARK_DELAY_MS = 15_000
+
+
+def arrived_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted trade records with their broker append time, for arrival-order reports."""
+    return K.accepted(K.check_records(read_records(spark, data_dir)), extra=("timestamp",))
+
+
+def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Accepted trade records that arrived more than the watermark delay behind the newest
+    event time received before them: the trades a streaming watermark drops."""
+    return L.late_trades(L.arrival_lateness(arrived_trades(spark, data_dir), delay_ms=delay_ms))
+
+
+def late_trade_report(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS,
+                      bucket: str = "1 hour") -> DataFrame:
+    """Per symbol and event hour: trades, trades arriving behind the watermark, their share and
+    the worst lag, so late-data loss in the live candles is visible rather than silent."""
+    narrow = arrived_trades(spark, data_dir).select("symbol", "event_time", "trade_ts", *L.ARRIVAL_ORDER)
+    return L.lateness_report(L.arrival_lateness(narrow, delay_ms=delay_ms), bucket)
+
+
+def symbol_summary_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest 1-minute candle on each exchange, ordered by symbol then exchange.
+
+    The serving summary blends every venue trading a symbol into one candle;
+    this view keeps them apart to show where prices diverge.  Trades are
+    deduplicated first, as for the candle table; exchange names are trimmed
+    and lower-cased so one venue spelled two ways stays one row.
+    """
+    from candlewick.operators.serving import latest_per_symbol
+    from candlewick.schemas import SUMMARY_COLUMNS
+    unique = deduplicated_trades(spark, data_dir).withColumn("exchange", F.lower(F.trim("exchange")))
+    candles = C.build_candles(unique, DEFAULTS.candle_window, DEFAULTS.candle_slide, by=("symbol", "exchange"))
+    columns = ("symbol", "exchange", *SUMMARY_COLUMNS[1:])
+    return latest_per_symbol(candles, columns, keys=("symbol", "exchange")).orderBy("symbol", "exchange")

@@ -134,3 +134,21 @@ def test_candle_change(spark):
     df = spark.createDataFrame([(0.0, 5.0), (10.0, 9.0), (10.0, 11.0)], "open double, close double")
     out = candle_change(df).collect()
     assert [(r.change_pct, r.direction) for r in out] == [(0.0, "up"), (-10.0, "down"), (pytest.approx(10.0), "up")]
+
+
+def test_candles_split_by_venue_and_latest_per_venue(spark):
+    from candlewick.operators.serving import latest_per_symbol
+    rows = [("a:1", "coinbase", "BTC-USD", 100.0, 1.0, "BUY", T0),
+            ("b:1", "kraken", "BTC-USD", 102.0, 1.0, "SELL", T0 + dt.timedelta(seconds=5)),
+            ("a:2", "coinbase", "BTC-USD", 101.0, 3.0, "BUY", T0 + dt.timedelta(minutes=2)),
+            ("b:2", "kraken", "ETH-USD", 5.0, 2.0, "BUY", T0 + dt.timedelta(minutes=1))]
+    df = spark.createDataFrame(rows, "trade_id string, exchange string, " + SCHEMA.split(", ", 1)[1])
+    candles = build_candles(df, by=("symbol", "exchange"))
+    assert candles.columns[:3] == ["symbol", "exchange", "window_start"]
+    assert candles.count() == 4
+    cols = ("symbol", "exchange", "window_start", "close", "trade_count")
+    latest = latest_per_symbol(candles, cols, keys=("symbol", "exchange")).orderBy("symbol", "exchange")
+    assert [tuple(r) for r in latest.collect()] == [
+        ("BTC-USD", "coinbase", T0 + dt.timedelta(minutes=2), 101.0, 1),
+        ("BTC-USD", "kraken", T0, 102.0, 1),
+        ("ETH-USD", "kraken", T0 + dt.timedelta(minutes=1), 5.0, 1)]
