@@ -48,17 +48,34 @@ def spool_for_replay(records: DataFrame, path: str,
                      order: tuple[str, ...] = ("partition", "offset")) -> str:
     """Lay a captured table out as a replayable file stream.
 
-    Rows are sorted by ``order`` across the cluster and then written in that
-    order as files of at most ``records_per_file`` rows, one file after the
-    other, because a file stream takes files in modification-time order.
-    Reading one file per trigger then admits at most that many rows per
-    trigger, like the Kafka source's per-trigger cap.  This serves replays and
-    backfills of captured tables; a live feed is read from the broker.
+    A file stream takes files in modification-time order, so the table is
+    cut into consecutive chunks of at most ``records_per_file`` rows in
+    ``order`` and the chunks become files one after the other.  Reading one
+    file per trigger then admits at most that many rows per trigger, like the
+    Kafka source's per-trigger cap.
+
+    Numbering and chunking run over the whole cluster (range partitions and
+    a per-partition count, see :func:`candlewick.operators.ranks.ordered_positions`)
+    and the chunks are staged in parallel beside ``path``; only the final
+    copy runs chunk by chunk, each chunk in one task holding no more than one
+    trigger's rows.  This serves replays and backfills of captured tables; a
+    live feed is read from the broker.
     """
-    (records.orderBy(*order).coalesce(1)
-     .write.mode("errorifexists")
-     .option("maxRecordsPerFile", records_per_file)
-     .parquet(path))
+    from candlewick.operators.ranks import ordered_positions
+
+    spark = records.sparkSession
+    staged = f"{path.rstrip('/')}_chunks"
+    numbered = ordered_positions(records, order, "_pos")
+    chunked = numbered.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(int(records_per_file)))).drop("_pos")
+    chunked.write.mode("errorifexists").partitionBy("_chunk").parquet(staged)
+    total = numbered.agg(F.count(F.lit(1))).first()[0]
+    chunks = -(-total // int(records_per_file))
+    if chunks == 0:
+        records.limit(0).write.mode("errorifexists").parquet(path)
+    for k in range(chunks):
+        # Sequential on purpose: each chunk's file must be newer than the one before it.
+        (spark.read.schema(records.schema).parquet(f"{staged}/_chunk={k}")
+         .coalesce(1).write.mode("append").parquet(path))
     return path
 
 

@@ -108,3 +108,32 @@ def test_lake_table_replaces_keys_and_never_deletes(spark):
     lake.write_batch(spark.createDataFrame([("a", 2)], schema), run, 1)
     cur = sorted(tuple(r) for r in lake.read_current(spark, run, ("k",), ("k", "v")).collect())
     assert cur == [("a", 2), ("b", 1)]
+
+
+def test_ordered_positions_match_a_plain_sort(spark):
+    from candlewick.operators.ranks import ordered_positions
+    rows = [(i % 7, (i * 37) % 101, f"r{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, b int, tag string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.tag: r.pos for r in ordered_positions(df, ("a", "b", "tag")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {r[2]: i for i, r in enumerate(sorted(rows))}
+    assert got == expected
+
+
+def test_spool_cuts_ordered_chunks_written_oldest_first(spark, sf001):
+    run = new_run_dir(spark, "test-spool")
+    path = spooled(spark, sf001, run, per_file=700)
+    files = sorted(glob.glob(f"{path.replace('file:', '')}/*.parquet"), key=os.path.getmtime)
+    records = transport.read_records(spark, sf001)
+    total = records.count()
+    assert len(files) == -(-total // 700)
+    keys = []
+    for f in files:
+        chunk = spark.read.parquet(f).select(*transport.CONSUMER_ORDER).collect()
+        assert 0 < len(chunk) <= 700
+        keys.append((min(chunk), max(chunk)))
+    assert all(earlier[1] <= later[0] for earlier, later in zip(keys, keys[1:]))
+    assert sum(spark.read.parquet(f).count() for f in files) == total
