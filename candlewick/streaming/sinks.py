@@ -128,8 +128,17 @@ class AnomalySink:
                                       keep_first=("detected_at",), **self.jdbc)
 
     def _with_detected_at(self, spark, stamped: DataFrame, batch_id: int) -> DataFrame:
+        """Take ``detected_at`` from the key's earliest stored version, else this batch's time.
+
+        An earlier version of a key has the same ``window_start``, so only
+        versions inside this batch's window-start range are read; the range
+        reaches the Parquet scan and row-group statistics skip the parts of
+        long-closed windows, so the read does not grow with the table's age.
+        """
+        lo, hi = stamped.agg(F.min("window_start"), F.max("window_start")).first()
         try:
             earlier = (lake.read_versions(spark, self.table_path, before_batch=batch_id)
+                       .where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
                        .groupBy(*ANOMALY_KEY).agg(F.min("detected_at").alias("_first")))
         except AnalysisException:
             return stamped.withColumn("detected_at", F.col("updated_at"))
