@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.config import DEFAULTS
 from candlewick.schemas import TRANSPORT_RECORD
@@ -45,7 +46,8 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 def spool_for_replay(records: DataFrame, path: str,
                      records_per_file: int = DEFAULTS.max_records_per_trigger,
-                     order: tuple[str, ...] = ("partition", "offset")) -> str:
+                     order: tuple[str, ...] = ("partition", "offset"),
+                     files_per_job: int = 20) -> str:
     """Lay a captured table out as a replayable file stream.
 
     A file stream takes files in modification-time order, so the table is
@@ -56,26 +58,32 @@ def spool_for_replay(records: DataFrame, path: str,
 
     Numbering and chunking run over the whole cluster (range partitions and
     a per-partition count, see :func:`candlewick.operators.ranks.ordered_positions`)
-    and the chunks are staged in parallel beside ``path``; only the final
-    copy runs chunk by chunk, each chunk in one task holding no more than one
-    trigger's rows.  This serves replays and backfills of captured tables; a
-    live feed is read from the broker.
+    and the numbered rows are staged in parallel beside ``path``.  The final
+    copy runs in order, ``files_per_job`` chunks per job: one task sorts at
+    most ``files_per_job * records_per_file`` rows and writes them as
+    consecutive files, so no task ever holds more than that, however large
+    the table.  This serves replays and backfills of captured tables; a live
+    feed is read from the broker.
     """
     from candlewick.operators.ranks import ordered_positions
 
     spark = records.sparkSession
+    per_file, per_job = int(records_per_file), int(files_per_job)
     staged = f"{path.rstrip('/')}_chunks"
     numbered = ordered_positions(records, order, "_pos")
-    chunked = numbered.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(int(records_per_file)))).drop("_pos")
-    chunked.write.mode("errorifexists").partitionBy("_chunk").parquet(staged)
+    numbered = numbered.withColumn("_group", F.floor(F.col("_pos") / F.lit(per_file * per_job)))
+    numbered.write.mode("errorifexists").partitionBy("_group").parquet(staged)
     total = numbered.agg(F.count(F.lit(1))).first()[0]
-    chunks = -(-total // int(records_per_file))
-    if chunks == 0:
+    groups = -(-total // (per_file * per_job))
+    if groups == 0:
         records.limit(0).write.mode("errorifexists").parquet(path)
-    for k in range(chunks):
-        # Sequential on purpose: each chunk's file must be newer than the one before it.
-        (spark.read.schema(records.schema).parquet(f"{staged}/_chunk={k}")
-         .coalesce(1).write.mode("append").parquet(path))
+    schema = T.StructType([*records.schema.fields, T.StructField("_pos", T.LongType())])
+    for g in range(groups):
+        # Sequential on purpose: each group's files must be newer than the ones before them.  A group
+        # starts at a multiple of ``per_file``, so every file is exactly one chunk.
+        (spark.read.schema(schema).parquet(f"{staged}/_group={g}")
+         .coalesce(1).sortWithinPartitions("_pos").drop("_pos")
+         .write.mode("append").option("maxRecordsPerFile", per_file).parquet(path))
     return path
 
 
