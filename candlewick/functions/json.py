@@ -47,27 +47,39 @@ def is_present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(json_type(v) == F.lit("STRING"), F.lit(False))
+def type_is_string(t: Column) -> Column:
+    """A JSON type name (from :func:`json_type`) is a string; false when null."""
+    return F.coalesce(t == F.lit("STRING"), F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    t = json_type(v)
+def type_is_number(t: Column) -> Column:
     return F.coalesce(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 
 
-def is_integer(v: Column) -> Column:
-    """The field is a JSON integer literal.
+def type_is_integer(t: Column) -> Column:
+    """The type name is that of a JSON integer literal.
 
     Variants normalize numbers: ``1.0`` is stored as ``DECIMAL(1,0)`` while an
     integer literal that fits a long is ``BIGINT``.  A zero-scale decimal is
     therefore an integer literal only when it has too many digits for a long.
     """
-    t = json_type(v)
     return F.coalesce(t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$"),
                       F.lit(False))
 
 
+def is_string(v: Column) -> Column:
+    return type_is_string(json_type(v))
+
+
+def is_number(v: Column) -> Column:
+    return type_is_number(json_type(v))
+
+
+def is_integer(v: Column) -> Column:
+    """The field is a JSON integer literal (see :func:`type_is_integer`)."""
+    return type_is_integer(json_type(v))
+
+
 def as_string(v: Column) -> Column:
     """The field's text if it is a JSON string, else null."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))

@@ -14,7 +14,7 @@ from candlewick.functions import json as J
 from candlewick.functions.rows import keep_where
 from candlewick.functions.text import is_utf8
 from candlewick.functions.times import in_trade_time_range
-from candlewick.operators.decode import typed_trade, with_parsed
+from candlewick.operators.decode import typed_fields_struct, with_parsed, with_typed_fields
 from candlewick.schemas import INTEGER_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, TRADE_FIELDS
 
 REASONS = ("undecodable", "missing_field", "bad_type", "bad_price", "bad_quantity", "bad_side", "bad_time")
@@ -26,38 +26,42 @@ def _finite(c: Column) -> Column:
 
 
 def reject_reason(parsed: Column, value: Column) -> Column:
-    """First contract rule a record breaks, or null when it meets them all."""
-    v = {f: parsed[f] for f in TRADE_FIELDS}
-    typed = typed_trade(parsed)
+    """First contract rule a record breaks, or null when it meets them all.
+
+    Reads the ``_t_<field>`` and ``_v_<field>`` columns of
+    :func:`candlewick.operators.decode.with_typed_fields`.
+    """
+    t = {f: F.col(f"_t_{f}") for f in TRADE_FIELDS}
+    v = {f: F.col(f"_v_{f}") for f in TRADE_FIELDS}
     missing = F.lit(False)
     for f in TRADE_FIELDS:
-        missing = missing | ~J.is_present(v[f])
+        missing = missing | ~J.is_present(parsed[f])
     bad_type = F.lit(False)
     for f in TEXT_FIELDS:
-        bad_type = bad_type | ~J.is_string(v[f])
+        bad_type = bad_type | ~J.type_is_string(t[f])
     for f in NUMBER_FIELDS:
-        bad_type = bad_type | ~J.is_number(v[f])
+        bad_type = bad_type | ~J.type_is_number(t[f])
     for f in INTEGER_FIELDS:
-        bad_type = bad_type | ~J.is_integer(v[f])
+        bad_type = bad_type | ~J.type_is_integer(t[f])
     # An integer too large for a long is a bad time for trade_ts and a bad type for ingest_ts.
-    bad_type = bad_type | typed.ingest_ts.isNull()
-    price, qty = typed.price, typed.quantity
+    bad_type = bad_type | v["ingest_ts"].isNull()
+    price, qty = v["price"], v["quantity"]
     return (F.when(value.isNull() | ~is_utf8(value) | ~J.is_object(parsed), F.lit("undecodable"))
             .when(missing, F.lit("missing_field"))
             .when(bad_type, F.lit("bad_type"))
             .when(~_finite(price) | (price <= 0), F.lit("bad_price"))
             .when(~_finite(qty) | (qty < 0), F.lit("bad_quantity"))
-            .when(~typed.side.isin(*SIDES), F.lit("bad_side"))
-            .when(typed.trade_ts.isNull() | ~in_trade_time_range(typed.trade_ts), F.lit("bad_time")))
+            .when(~v["side"].isin(*SIDES), F.lit("bad_side"))
+            .when(v["trade_ts"].isNull() | ~in_trade_time_range(v["trade_ts"]), F.lit("bad_time")))
 
 
 def check_records(records: DataFrame) -> DataFrame:
     """Every record with its typed trade and reject reason (null when accepted)."""
-    p = with_parsed(records)
+    p = with_typed_fields(with_parsed(records))
     return p.select(
         "partition", "offset", "timestamp",
         F.col("_text").alias("value"),
-        typed_trade(F.col("_parsed")).alias("trade"),
+        typed_fields_struct().alias("trade"),
         reject_reason(F.col("_parsed"), F.col("value")).alias("reason"),
     )
 

@@ -35,6 +35,33 @@ def typed_trade(parsed: Column) -> Column:
     return F.struct(*fields)
 
 
+def with_typed_fields(parsed_df: DataFrame, parsed: str = "_parsed") -> DataFrame:
+    """Add ``_t_<field>`` (JSON type name) and ``_v_<field>`` (typed value or null) for each trade field.
+
+    Each type name and typed value is computed once, in its own projection,
+    and later expressions refer to the columns.  Written inline, the same
+    type tests would sit inside conditional branches, where Spark does not
+    share common subexpressions, and run many times per record.
+    """
+    p = F.col(parsed)
+    with_types = parsed_df.select("*", *[J.json_type(p[f]).alias(f"_t_{f}") for f in TRADE_FIELDS])
+    values = []
+    for f in TRADE_FIELDS:
+        v, t = p[f], F.col(f"_t_{f}")
+        if f in TEXT_FIELDS:
+            values.append(F.when(J.type_is_string(t), F.try_variant_get(v, "$", "string")).alias(f"_v_{f}"))
+        elif f in NUMBER_FIELDS:
+            values.append(F.when(J.type_is_number(t), F.try_variant_get(v, "$", "double")).alias(f"_v_{f}"))
+        else:
+            values.append(F.when(J.type_is_integer(t), F.try_variant_get(v, "$", "bigint")).alias(f"_v_{f}"))
+    return with_types.select("*", *values)
+
+
+def typed_fields_struct() -> Column:
+    """The trade struct from the ``_v_<field>`` columns of :func:`with_typed_fields`."""
+    return F.struct(*[F.col(f"_v_{f}").alias(f) for f in TRADE_FIELDS])
+
+
 def with_parsed(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_text`` (UTF-8 text of the value) and ``_parsed`` (variant struct)."""
     return (records
@@ -50,8 +77,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     the typed struct, null when the value is null, not JSON or not an object.
     The key is dropped.
     """
-    p = with_parsed(records)
-    trade = F.when(J.is_object(F.col("_parsed")), typed_trade(F.col("_parsed")))
+    p = with_typed_fields(with_parsed(records))
+    trade = F.when(J.is_object(F.col("_parsed")), typed_fields_struct())
     return p.select(
         F.col("_text").alias("json"),
         F.col("topic").alias("kafka_topic"),
