@@ -13,9 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ORDER = ("ingest_ts", "partition", "offset")
 
+# The sign bit of a long: flipping it maps signed order onto unsigned (hex text) order.
+_SIGN_BIT = -(2 ** 63)
+
 
 def dedup_earliest(df: DataFrame, keys: Sequence[str] = ("trade_id",),
                    order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
@@ -47,28 +51,33 @@ def dedup_unbounded(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
     return stream.withWatermark(event_time, delay).dropDuplicates(list(keys))
 
 
-def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
+def dedup_earliest_stream_keyed(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
                           order: Sequence[str] = DEFAULT_ORDER, event_ms: str = "trade_ts",
                           event_time: str = "event_time", delay: str = "15 seconds",
                           retention_ms: int | None = None) -> DataFrame:
-    """Streaming dedup with the batch rule: the first copy by ``order`` wins, late copies never count.
-
-    Per key and micro-batch the copy with the smallest ``order`` tuple is
-    chosen; a key seen in an earlier batch emits nothing again.  The chosen
-    copy is dropped (and the key still marked seen) when its event time is
-    behind the watermark, so a window never gains a trade the batch result
-    would not hold.  Rows are grouped by key on Spark's keyed state store and
-    handed to pandas in Arrow batches.
-
-    Keys are remembered for ``retention_ms`` beyond their event time, or
-    forever when it is None: ids can repeat days apart, and forgetting one
-    lets its next copy through.
+    """Streaming dedup with the batch rule on pandas keyed state, with optional retention.
+
+    The same rule as :func:`dedup_earliest_stream`, one pandas call per key
+    and micro-batch: per key the copy with the smallest ``order`` tuple in
+    the first batch holding the key is chosen, and dropped (the key still
+    marked seen) when its event time is behind the watermark.  Rows are
+    grouped by key on Spark's keyed state store and handed to pandas in
+    Arrow batches, packed into four columns.
+
+    Use it when keys must be forgotten: they are remembered for
+    ``retention_ms`` beyond their event time, or forever when it is None
+    (ids can repeat days apart, and forgetting one lets its next copy
+    through).  With a retention, Spark's event-time timeout discards rows
+    behind the watermark before the function sees them, so a late copy does
+    not mark its key as seen.
     """
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    order = list(order)
+    keys, order = list(keys), list(order)
     schema = stream.schema
+    rest = [c for c in schema.names if c not in (*keys, event_time)]
+    width = 16 * len(order)
 
     def choose(key, batches, state):
         if state.hasTimedOut:
@@ -80,8 +89,8 @@ def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",)
         if not chunks:
             return
         rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        best = rows if len(rows) == 1 else rows.sort_values(order, kind="mergesort").head(1)
-        event = int(best[event_ms].iat[0])
+        best = rows if len(rows) == 1 else rows.sort_values("_order", kind="mergesort").head(1)
+        event = int(best["_order"].iat[0][width:])
         state.update((event,))
         watermark = state.getCurrentWatermarkMs()
         if retention_ms is not None:
@@ -89,6 +98,85 @@ def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",)
         if event >= watermark:
             yield best
 
+    # Spark hands each key's rows to pandas column by column, and that hand-over, not the choice,
+    # is the cost; so only four columns cross it.  ``_order`` is the order tuple as fixed-width hex
+    # whose text order is the tuple's numeric order (sign bit flipped so negatives sort first),
+    # followed by the event time in milliseconds; ``_payload`` carries the other columns as JSON.
+    # A null part is sixteen dashes, which sort before any hex digit: nulls first, as in batch.
+    order_key = F.concat(*[F.coalesce(F.lpad(F.hex(F.col(c).cast("long").bitwiseXOR(F.lit(_SIGN_BIT))), 16, "0"),
+                                      F.lit("-" * 16))
+                           for c in order],
+                         F.col(event_ms).cast("string"))
+    packed = (stream.withWatermark(event_time, delay)
+              .select(*keys, event_time, order_key.alias("_order"),
+                      F.to_json(F.struct(*rest)).alias("_payload")))
     timeout = GroupStateTimeout.EventTimeTimeout if retention_ms is not None else GroupStateTimeout.NoTimeout
-    watermarked = stream.withWatermark(event_time, delay)
-    return watermarked.groupBy(*keys).applyInPandasWithState(choose, schema, "first_event_ms long", "append", timeout)
+    chosen = packed.groupBy(*keys).applyInPandasWithState(choose, packed.schema, "first_event_ms long", "append",
+                                                          timeout)
+    rest_schema = T.StructType([schema[c] for c in rest])
+    return (chosen.withColumn("_rest", F.from_json("_payload", rest_schema))
+            .select(*[F.col(c) if c in (*keys, event_time) else F.col(f"_rest.{c}").alias(c)
+                      for c in schema.names]))
+
+
+# Session settings a query needs when it contains :func:`dedup_earliest_stream`, applied while the
+# query starts (a started query keeps its own copy of the session settings):
+# * stateful operators judge late rows against the current watermark, not the previous batch's;
+# * with several watermark declarations the query follows the largest, which is the one taken
+#   over every incoming row, before any dedup;
+# * Spark's blanket refusal of chained stateful operators is lifted: the chain below emits only
+#   rows at or after the watermark, so nothing downstream can be dropped as late by mistake.
+EXACT_STREAM_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
+
+def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
+                          order: Sequence[str] = DEFAULT_ORDER, event_time: str = "event_time",
+                          delay: str = "15 seconds") -> DataFrame:
+    """Streaming dedup with the batch rule: the first copy by ``order`` wins, late copies never count.
+
+    Per key the copy with the smallest ``order`` tuple in the first
+    micro-batch holding the key is kept; a key seen in an earlier batch emits
+    nothing again, and keys are remembered for good because ids can repeat
+    days apart.  A kept copy whose event time is behind the watermark (the
+    largest event time of earlier batches minus ``delay``) is dropped, and
+    its key still counts as seen, so a window never gains a trade the batch
+    result would not hold.
+
+    Three steps, all partitioned by key:
+
+    1. rows are hash-partitioned by key and each partition keeps its
+       earliest copy of every key, a vectorized pandas pass per partition
+       (not per key);
+    2. Spark's ``dropDuplicates`` without a watermark passes the first batch's
+       copy of each key and remembers the key for good;
+    3. Spark's ``dropDuplicatesWithinWatermark`` drops what is behind the
+       watermark; its state expires with the watermark.
+
+    The watermark is declared on the incoming rows, so it follows every
+    trade, repeats included.  Start the query under
+    :data:`EXACT_STREAM_SETTINGS` (``candlewick.streaming.jobs`` does).
+    """
+    import pandas as pd
+
+    keys, order = list(keys), list(order)
+    by = [*keys, *order]
+
+    def earliest(chunks):
+        best = None
+        for chunk in chunks:
+            if not len(chunk):
+                continue
+            best = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            # Reduce as chunks arrive: memory holds one row per key of this partition's batch rows.
+            best = best.sort_values(by, kind="mergesort", na_position="first").drop_duplicates(keys)
+        if best is not None:
+            yield best
+
+    tracked = stream.withWatermark(event_time, delay)
+    firsts = tracked.repartition(*keys).mapInPandas(earliest, stream.schema)
+    unseen = firsts.dropDuplicates(keys)
+    return unseen.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)

@@ -26,7 +26,8 @@ from candlewick.operators import anomalies as A
 from candlewick.operators import candles as C
 from candlewick.operators import contract as K
 from candlewick.operators import decode as D
-from candlewick.operators.dedup import dedup_earliest_stream, dedup_within_watermark
+from candlewick.operators.dedup import (EXACT_STREAM_SETTINGS, dedup_earliest_stream,
+                                        dedup_earliest_stream_keyed, dedup_within_watermark)
 from candlewick.sources import transport
 from candlewick.streaming import sinks
 
@@ -56,41 +57,48 @@ def _trigger(writer, trigger: dict | None, settings: Settings):
     return writer.trigger(**(trigger or {"processingTime": settings.trigger_interval}))
 
 
-_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-
-
 def accepted_unique_trades(records: DataFrame, settings: Settings = DEFAULTS,
-                           keys=("trade_id",), dedup: str = "exact") -> DataFrame:
+                           keys=("trade_id",), dedup: str = "exact",
+                           retention_ms: int | None = None) -> DataFrame:
     """Contract-valid trades of a record stream, one per id, with a watermark on event time.
 
     ``dedup="exact"`` keeps, per id, the earliest received copy as the batch
-    backfill does, remembering ids for good (see
-    :func:`candlewick.operators.dedup.dedup_earliest_stream`); the dedup
-    output is watermarked again for the aggregates downstream.
-    ``dedup="watermark"`` uses Spark's built-in ``dropDuplicatesWithinWatermark``:
-    bounded state, all on the JVM, but an arbitrary copy wins within a
-    micro-batch and an id repeated after its state expires passes again.
+    backfill does, remembering ids for good, and drops trades behind the
+    watermark (see :func:`candlewick.operators.dedup.dedup_earliest_stream`);
+    with ``retention_ms`` ids are forgotten that long after their event time
+    (pandas keyed state, :func:`candlewick.operators.dedup.dedup_earliest_stream_keyed`).
+    ``dedup="watermark"`` uses Spark's built-in ``dropDuplicatesWithinWatermark``
+    alone: bounded state, but an arbitrary copy wins within a micro-batch
+    and an id repeated after its state expires passes again.
     """
     trades = K.contract_trades(records)
     if dedup == "watermark":
         return dedup_within_watermark(trades, keys, "event_time", settings.watermark_delay)
-    unique = dedup_earliest_stream(trades, keys, delay=settings.watermark_delay)
-    return unique.withWatermark("event_time", settings.watermark_delay)
+    if retention_ms is not None:
+        unique = dedup_earliest_stream_keyed(trades, keys, delay=settings.watermark_delay,
+                                             retention_ms=retention_ms)
+        return unique.withWatermark("event_time", settings.watermark_delay)
+    return dedup_earliest_stream(trades, keys, delay=settings.watermark_delay)
 
 
 def _start(spark: SparkSession, writer):
-    """Start a query whose dedup re-declares the watermark on rows it emitted.
+    """Start a query that holds the exact dedup, under the settings it needs.
 
-    The dedup emits only rows at or after the current watermark, so none of
-    them is late downstream; Spark's conservative check for chained stateful
-    operators is lifted while the query is planned.
+    A started query keeps its own copy of the session settings, so they are
+    set only while it starts (and again on every restart through these
+    functions).
     """
-    previous = spark.conf.get(_CHECK, "true")
-    spark.conf.set(_CHECK, "false")
+    previous = {k: spark.conf.get(k, None) for k in EXACT_STREAM_SETTINGS}
+    for k, v in EXACT_STREAM_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set(_CHECK, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_raw(spark: SparkSession, source: TradeSource, raw_path: str, dead_letter_path: str,

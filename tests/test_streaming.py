@@ -137,3 +137,38 @@ def test_spool_cuts_ordered_chunks_written_oldest_first(spark, sf001):
         keys.append((min(chunk), max(chunk)))
     assert all(earlier[1] <= later[0] for earlier, later in zip(keys, keys[1:]))
     assert sum(spark.read.parquet(f).count() for f in files) == total
+
+
+@pytest.mark.parametrize("retention_ms", [None, 10 ** 12])
+def test_dedup_stream_drops_late_trades_at_once_and_remembers_their_ids(spark, retention_ms):
+    import json
+    from candlewick.schemas import TRANSPORT_RECORD
+    run = new_run_dir(spark, "test-dedup-late")
+    live = f"{run}/live"
+    t0 = 1740996000000  # 2025-03-03T10:00:00Z in epoch ms
+
+    def rec(tid, symbol, price, event_s, ingest, offset):
+        trade = dict(trade_id=tid, exchange="x", symbol=symbol, price=price, quantity=1.0, side="BUY",
+                     trade_ts=t0 + event_s * 1000, ingest_ts=ingest)
+        return (None, json.dumps(trade).encode(), "t", 0, offset, dt.datetime(2025, 3, 3, 10), 0)
+
+    batches = [
+        [rec("x:1", "A", 1.0, 0, 5, 0), rec("x:1", "A", 2.0, 1, 3, 1), rec("x:2", "A", 1.0, 2, 1, 2)],
+        [rec("x:3", "A", 1.0, 300, 1, 3)],                       # the watermark moves to 10:04:45
+        [rec("x:4", "A", 1.0, 280, 1, 4), rec("x:5", "A", 1.0, 310, 1, 5),
+         rec("x:1", "A", 9.0, 320, 1, 6)],                        # x:4 is late in the very next trigger
+        [rec("x:4", "B", 1.0, 330, 1, 7), rec("x:6", "A", 1.0, 331, 1, 8)],  # x:4 stays seen
+    ]
+    for rows in batches:  # one file per trigger, written in order
+        spark.createDataFrame(rows, TRANSPORT_RECORD).coalesce(1).write.mode("append").parquet(live)
+    unique = jobs.accepted_unique_trades(jobs.TradeSource(path=live).read(spark), retention_ms=retention_ms)
+    writer = (unique.writeStream.outputMode("append").foreachBatch(sinks.RecordSink(f"{run}/out"))
+              .option("checkpointLocation", f"{run}/ck").trigger(**ONCE))
+    jobs._start(spark, writer).awaitTermination()
+    got = sorted((r.trade_id, r.symbol, r.price) for r in spark.read.parquet(f"{run}/out").collect())
+    expected = [("x:1", "A", 2.0), ("x:2", "A", 1.0), ("x:3", "A", 1.0), ("x:5", "A", 1.0), ("x:6", "A", 1.0)]
+    if retention_ms is not None:
+        # With a retention, Spark discards late rows before keyed state sees them, so the late
+        # copy of x:4 does not mark its id and the later trade of that id passes.
+        expected.insert(3, ("x:4", "B", 1.0))
+    assert got == expected
