@@ -172,3 +172,17 @@ def test_dedup_stream_drops_late_trades_at_once_and_remembers_their_ids(spark, r
         # copy of x:4 does not mark its id and the later trade of that id passes.
         expected.insert(3, ("x:4", "B", 1.0))
     assert got == expected
+
+
+def test_anomaly_stream_in_one_trigger_equals_backfill(spark, sf001):
+    run = new_run_dir(spark, "test-anomaly-one-trigger")
+    src = jobs.TradeSource(path=spooled(spark, sf001, run), files_per_trigger=1000)
+    jobs.start_anomalies(spark, src, f"{run}/scored", f"{run}/anomalies", f"{run}/ck",
+                         trigger=ONCE).awaitTermination()
+    cols = [*ANOMALY_COLUMNS, "flagged"]
+    got = lake.read_current(spark, f"{run}/scored", ANOMALY_KEY, cols).select(*cols).collect()
+    expected = trades.anomaly_backfill(spark, sf001).select(*cols).collect()
+    assert len(expected) > 0
+    assert_rows_equal(got, expected)
+    stored = lake.read_current(spark, f"{run}/anomalies", ANOMALY_KEY, ANOMALY_COLUMNS).count()
+    assert stored == sum(1 for r in expected if r.flagged)
