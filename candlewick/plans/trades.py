@@ -143,3 +143,18 @@ def symbol_summary_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     candles = C.build_candles(unique, DEFAULTS.candle_window, DEFAULTS.candle_slide, by=("symbol", "exchange"))
     columns = ("symbol", "exchange", *SUMMARY_COLUMNS[1:])
     return latest_per_symbol(candles, columns, keys=("symbol", "exchange")).orderBy("symbol", "exchange")
+
+
+def trade_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reject reason: refused records and the first and last broker time one was seen.
+
+    The dead-letter output holds the refused records themselves; this is the
+    report a data team watches, so that a new kind of bad input, or a burst of
+    a known one, shows up at once.  Ordered by record count, largest first.
+    """
+    checked = K.check_records(read_records(spark, data_dir)).where(F.col("reason").isNotNull())
+    return (checked.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.min("timestamp").alias("first_seen"),
+                 F.max("timestamp").alias("last_seen"))
+            .orderBy(F.col("records").desc(), "reason"))
