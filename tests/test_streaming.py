@@ -186,3 +186,12 @@ def test_anomaly_stream_in_one_trigger_equals_backfill(spark, sf001):
     assert_rows_equal(got, expected)
     stored = lake.read_current(spark, f"{run}/anomalies", ANOMALY_KEY, ANOMALY_COLUMNS).count()
     assert stored == sum(1 for r in expected if r.flagged)
+
+
+def test_scale_settings_size_partitions_by_input_and_cores():
+    from candlewick.session import PARTITION_BYTES, batch_scale_settings, stream_settings
+    big = batch_scale_settings(100 * 2 ** 40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // PARTITION_BYTES
+    small = batch_scale_settings(10 ** 6, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert stream_settings(8)["spark.sql.shuffle.partitions"] == "16"
