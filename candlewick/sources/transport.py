@@ -47,7 +47,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 def spool_for_replay(records: DataFrame, path: str,
                      records_per_file: int = DEFAULTS.max_records_per_trigger,
                      order: tuple[str, ...] = ("partition", "offset"),
-                     files_per_job: int = 20) -> str:
+                     rows_per_job: int = 100_000) -> str:
     """Lay a captured table out as a replayable file stream.
 
     A file stream takes files in modification-time order, so the table is
@@ -59,16 +59,17 @@ def spool_for_replay(records: DataFrame, path: str,
     Numbering and chunking run over the whole cluster (range partitions and
     a per-partition count, see :func:`candlewick.operators.ranks.ordered_positions`)
     and the numbered rows are staged in parallel beside ``path``.  The final
-    copy runs in order, ``files_per_job`` chunks per job: one task sorts at
-    most ``files_per_job * records_per_file`` rows and writes them as
-    consecutive files, so no task ever holds more than that, however large
-    the table.  This serves replays and backfills of captured tables; a live
+    copy runs in order, as many whole chunks per job as fit in
+    ``rows_per_job`` rows (at least one): one task sorts them and writes them
+    as consecutive files, so no task holds more than that or one chunk,
+    however large the table.  This serves replays and backfills of captured tables; a live
     feed is read from the broker.
     """
     from candlewick.operators.ranks import ordered_positions
 
     spark = records.sparkSession
-    per_file, per_job = int(records_per_file), int(files_per_job)
+    per_file = int(records_per_file)
+    per_job = max(1, int(rows_per_job) // per_file)
     staged = f"{path.rstrip('/')}_chunks"
     numbered = ordered_positions(records, order, "_pos")
     numbered = numbered.withColumn("_group", F.floor(F.col("_pos") / F.lit(per_file * per_job)))
