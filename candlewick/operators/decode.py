@@ -97,10 +97,8 @@ def valid_trades(decoded: DataFrame) -> DataFrame:
     null when ``trade_ts`` is null or outside the timestamp range.
     """
     t = F.col("trade")
-    keep = (t.isNotNull() & t.trade_id.isNotNull() & t.symbol.isNotNull()
-            & (t.price > 0) & (t.quantity >= 0))
     return keep_where(
-        decoded, keep,
+        decoded, is_valid(),
         *[t[f].alias(f) for f in TRADE_FIELDS],
         F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"),
@@ -114,5 +112,17 @@ def malformed_records(decoded: DataFrame) -> DataFrame:
     Not the complement of :func:`valid_trades`: a record with an id but a bad
     price, quantity or symbol is in neither.
     """
+    return keep_where(decoded, is_malformed(), F.col("json").alias("value"))
+
+
+def is_valid() -> Column:
+    """The decoded record is a valid trade (see :func:`valid_trades`)."""
+    t = F.col("trade")
+    return (t.isNotNull() & t.trade_id.isNotNull() & t.symbol.isNotNull()
+            & (t.price > 0) & (t.quantity >= 0))
+
+
+def is_malformed() -> Column:
+    """The decoded record goes to the dead letters (see :func:`malformed_records`)."""
     t = F.col("trade")
-    return keep_where(decoded, t.isNull() | t.trade_id.isNull(), F.col("json").alias("value"))
+    return t.isNull() | t.trade_id.isNull()

@@ -50,12 +50,12 @@ class RawTradeSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         with _Persisted(batch) as b:
-            valid = D.valid_trades(b)
-            if _has_rows(valid):
-                lake.write_batch(valid, self.raw_path, batch_id)
-            bad = D.malformed_records(b)
-            if _has_rows(bad):
-                lake.write_batch(bad, self.dead_letter_path, batch_id)
+            # One pass over the batch tells which sides have rows.
+            valid_rows, bad_rows = b.agg(F.count_if(D.is_valid()), F.count_if(D.is_malformed())).first()
+            if valid_rows:
+                lake.write_batch(D.valid_trades(b), self.raw_path, batch_id)
+            if bad_rows:
+                lake.write_batch(D.malformed_records(b), self.dead_letter_path, batch_id)
 
 
 @dataclass
