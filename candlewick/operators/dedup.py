@@ -121,7 +121,7 @@ def dedup_earliest_stream_keyed(stream: DataFrame, keys: Sequence[str] = ("trade
 
 # Session settings a query needs when it contains :func:`dedup_earliest_stream`, applied while the
 # query starts (a started query keeps its own copy of the session settings):
-# * stateful operators judge late rows against the current watermark, not the previous batch's;
+# * stateful operators test rows for lateness against the current watermark, not the previous batch's;
 # * with several watermark declarations the query follows the largest, which is the one taken
 #   over every incoming row, before any dedup;
 # * Spark's blanket refusal of chained stateful operators is lifted: the chain below emits only
