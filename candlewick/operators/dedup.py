@@ -176,7 +176,11 @@ def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",)
         if best is not None:
             yield best
 
+    # Timestamps cross into pandas as epoch microseconds: exact, and free of time-zone conversion.
+    stamps = [f.name for f in stream.schema.fields if isinstance(f.dataType, T.TimestampType)]
     tracked = stream.withWatermark(event_time, delay)
-    firsts = tracked.repartition(*keys).mapInPandas(earliest, stream.schema)
-    unseen = firsts.dropDuplicates(keys)
+    as_numbers = tracked.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in stream.columns])
+    firsts = as_numbers.repartition(*keys).mapInPandas(earliest, as_numbers.schema)
+    unseen = firsts.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
+                             for c in stream.columns]).dropDuplicates(keys)
     return unseen.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
