@@ -62,8 +62,8 @@ def spool_for_replay(records: DataFrame, path: str,
     copy runs in order, as many whole chunks per job as fit in
     ``rows_per_job`` rows (at least one): one task sorts them and writes them
     as consecutive files, so no task holds more than that or one chunk,
-    however large the table.  This serves replays and backfills of captured tables; a live
-    feed is read from the broker.
+    however large the table.  This serves replays and backfills of captured
+    tables; a live feed is read from the broker.
     """
     from candlewick.operators.ranks import ordered_positions
 
@@ -74,11 +74,11 @@ def spool_for_replay(records: DataFrame, path: str,
     numbered = ordered_positions(records, order, "_pos")
     numbered = numbered.withColumn("_group", F.floor(F.col("_pos") / F.lit(per_file * per_job)))
     numbered.write.mode("errorifexists").partitionBy("_group").parquet(staged)
-    total = numbered.agg(F.count(F.lit(1))).first()[0]
+    schema = T.StructType([*records.schema.fields, T.StructField("_pos", T.LongType())])
+    total = spark.read.schema(schema).parquet(staged).count()  # answered from the Parquet footers
     groups = -(-total // (per_file * per_job))
     if groups == 0:
         records.limit(0).write.mode("errorifexists").parquet(path)
-    schema = T.StructType([*records.schema.fields, T.StructField("_pos", T.LongType())])
     for g in range(groups):
         # Sequential on purpose: each group's files must be newer than the ones before them.  A group
         # starts at a multiple of ``per_file``, so every file is exactly one chunk.
