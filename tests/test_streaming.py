@@ -123,9 +123,11 @@ def test_ordered_positions_match_a_plain_sort(spark):
     assert got == expected
 
 
-def test_spool_cuts_ordered_chunks_written_oldest_first(spark, sf001):
+@pytest.mark.parametrize("rows_per_job", [100_000, 1_400])
+def test_spool_cuts_ordered_chunks_written_oldest_first(spark, sf001, rows_per_job):
     run = new_run_dir(spark, "test-spool")
-    path = spooled(spark, sf001, run, per_file=700)
+    path = transport.spool_for_replay(transport.read_records(spark, sf001), f"{run}/topic", 700,
+                                      order=transport.CONSUMER_ORDER, rows_per_job=rows_per_job)
     files = sorted(glob.glob(f"{path.replace('file:', '')}/*.parquet"), key=os.path.getmtime)
     records = transport.read_records(spark, sf001)
     total = records.count()
