@@ -12,8 +12,8 @@ The newest earlier event time is a running maximum over one global order.  A
 single ordered window would put the whole table in one task.  Instead rows
 are range-partitioned by arrival, which samples the keys and balances the
 partitions however bursty arrivals are; each partition takes its own running
-maximum, and the maxima of all earlier partitions (one row per partition)
-are folded in.  The partitioned rows are cut from their lineage with a
+maximum in one vectorized pass, and the maxima of all earlier partitions
+(one row per partition) are folded in.  The partitioned rows are cut from their lineage with a
 reliable checkpoint so every use sees the same partitions.
 """
 
@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -52,8 +53,10 @@ def arrival_lateness(trades: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER,
     earlier_parts = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     before_part = per_part.select("_pid", F.max("_part_max").over(earlier_parts).alias("_before_part"))
 
-    earlier_rows = Window.partitionBy("_pid").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before_row", F.max(event_ms).over(earlier_rows))
+    # Within a partition the rows already lie in arrival order, so the running maximum is one
+    # vectorized pass per partition; a window function would shuffle and sort the table again.
+    local = ranged.mapInPandas(_earlier_maximum(event_ms),
+                               T.StructType([*ranged.schema.fields, T.StructField("_before_row", T.LongType())]))
     # The prefix table has exactly one row per partition of ``ranged``, so its size is bounded by
     # the partition count, never by the data.
     joined = local.join(F.broadcast(before_part), on="_pid", how="left")
@@ -66,6 +69,29 @@ def arrival_lateness(trades: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER,
             .drop("_pid", "_before_part", "_before_row"))
 
 
+def _earlier_maximum(event_ms: str):
+    """Per partition, in row order: the largest ``event_ms`` of the rows before each row.
+
+    Values are carried as doubles, exact for any epoch-millisecond time
+    (below 2**53); nulls are skipped, and a row with nothing before it gets null.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(chunks):
+        top = np.nan  # largest value in earlier chunks of this partition
+        for chunk in chunks:
+            if not len(chunk):
+                continue
+            values = chunk[event_ms].to_numpy(dtype="float64", na_value=np.nan)
+            running = np.fmax.accumulate(values)
+            before = np.fmax(np.concatenate(([np.nan], running[:-1])), top)
+            top = np.fmax(top, running[-1])
+            yield chunk.assign(_before_row=pd.array(before, dtype="Float64").astype("Int64"))
+
+    return run
+
+
 def late_trades(lateness: DataFrame) -> DataFrame:
     """The trades a watermark would drop, with how far behind they arrived."""
     return lateness.where(F.col("late")).drop("late")
