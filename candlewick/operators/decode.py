@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import json as J
 from candlewick.functions.rows import keep_where
-from candlewick.functions.text import is_utf8, utf8_text
+from candlewick.functions.text import utf8_text
 from candlewick.functions.times import millis_to_timestamp
-from candlewick.schemas import INTEGER_FIELDS, NUMBER_FIELDS, TEXT_FIELDS, TRADE_FIELDS
+from candlewick.schemas import NUMBER_FIELDS, TEXT_FIELDS, TRADE_FIELDS
 
 
 def typed_trade(parsed: Column) -> Column:

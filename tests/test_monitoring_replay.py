@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import math
 
 import pyarrow.parquet as pq
 import pytest
