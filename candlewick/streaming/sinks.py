@@ -82,7 +82,7 @@ class CandleSink:
             if self.changes_path:
                 rows = stamped.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
                     "batch_time", F.col("updated_at"))
-                lake.write_batch(CH.candle_events(rows).drop("batch_id", "event"),
+                lake.write_batch(CH.candle_events(rows, replayed_copies=False).drop("batch_id", "event"),
                                  self.changes_path + "/event=candle", batch_id)
             if self.jdbc:
                 database.upsert_batch(b, write_time=F.timestamp_micros(F.lit(micros)),
