@@ -197,3 +197,14 @@ def test_scale_settings_size_partitions_by_input_and_cores():
     small = batch_scale_settings(10 ** 6, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert stream_settings(8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_exact_dedup_settings_apply_only_while_a_query_starts(spark):
+    from candlewick.operators.dedup import EXACT_STREAM_SETTINGS
+    run = new_run_dir(spark, "test-settings")
+    live = f"{run}/live"
+    os.makedirs(live.replace("file:", ""))
+    before = {k: spark.conf.get(k, None) for k in EXACT_STREAM_SETTINGS}
+    q = jobs.start_dedup(spark, jobs.TradeSource(path=live), f"{run}/out", f"{run}/ck", ONCE)
+    q.awaitTermination()
+    assert {k: spark.conf.get(k, None) for k in EXACT_STREAM_SETTINGS} == before
