@@ -117,7 +117,7 @@ def arrived_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Accepted trade records that arrived more than the watermark delay behind the newest
-    event time received before them: the trades a streaming watermark drops."""
+    event time received before them: the most a streaming watermark can drop."""
     return L.late_trades(L.arrival_lateness(arrived_trades(spark, data_dir), delay_ms=delay_ms))
 
 
@@ -152,8 +152,10 @@ def trade_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     report a data team watches, so that a new kind of bad input, or a burst of
     a known one, shows up at once.  Ordered by record count, largest first.
     """
-    checked = K.check_records(read_records(spark, data_dir)).where(F.col("reason").isNotNull())
-    return (checked.groupBy("reason")
+    from candlewick.functions.rows import keep_where
+    checked = K.check_records(read_records(spark, data_dir))
+    refused = keep_where(checked, F.col("reason").isNotNull(), F.col("reason"), F.col("timestamp"))
+    return (refused.groupBy("reason")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen"))
