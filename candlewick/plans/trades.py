@@ -125,7 +125,13 @@ def late_trade_report(spark: SparkSession, data_dir: str, delay_ms: int = WATERM
                       bucket: str = "1 hour") -> DataFrame:
     """Per symbol and event hour: trades, trades arriving behind the watermark, their share and
     the worst lag, so late-data loss in the live candles is visible rather than silent."""
-    narrow = arrived_trades(spark, data_dir).select("symbol", "event_time", "trade_ts", *L.ARRIVAL_ORDER)
+    from candlewick.functions.rows import keep_where
+    # Only the six columns the report needs are built per accepted record.
+    t = F.col("trade")
+    checked = K.check_records(read_records(spark, data_dir))
+    narrow = keep_where(checked, F.col("reason").isNull(),
+                        F.upper(t.symbol).alias("symbol"), F.timestamp_millis(t.trade_ts).alias("event_time"),
+                        t.trade_ts.alias("trade_ts"), *[F.col(c).alias(c) for c in L.ARRIVAL_ORDER])
     return L.lateness_report(L.arrival_lateness(narrow, delay_ms=delay_ms), bucket)
 
 
