@@ -27,8 +27,8 @@ def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that stand earlier in the corpus."""
-    return _measured(remove_repeated_lines(docs)).select(docs.columns)
+    """Documents without passages that stand earlier in the corpus; one that only repeats others goes."""
+    return _measured(remove_repeated_lines(docs)).where("removed_lines = 0 OR text <> ''").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
