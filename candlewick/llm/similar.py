@@ -84,9 +84,10 @@ def _sign(texts: pa.Table, told: pa.Table, size: int, percent: int) -> pa.Table:
         order = np.lexsort((own, uses))
         rare = int(np.count_nonzero(uses == 1))
         length, matches = choose_prefix(uses[order], percent)
-        # Largest partner that may still share enough when this is among its first shared shingles.
+        # Largest partner that may still share enough when this is among the first shared shingles; those that no
+        # other text has are never shared.
         places = np.arange(rare, length)
-        reach = (n - places + matches - 1) * (100 + percent) // percent - n
+        reach = np.minimum(n - places + matches - 1, n - rare) * (100 + percent) // percent - n
         keep = reach >= -(-percent * n // 100)
         prefix = list(zip(own[order[places[keep]]].view(np.int64).tolist(), reach[keep].tolist()))
         rows.append((doc_id, n, node, matches, rare * 1000 // n, prefix, own.view(np.int64) if prefix else []))
