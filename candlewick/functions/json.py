@@ -1,12 +1,13 @@
 """Strict decoding of JSON objects into typed fields.
 
 Spark's ``from_json`` is lenient: it turns a number into text for a string
-field and cannot tell a quoted number from a bare one.  The trade contract
-needs the JSON type of every field, so objects are parsed once into a struct
-of ``variant`` fields (non-standard ``NaN`` and ``Infinity`` are accepted, as
-the lenient parser does) plus a corrupt-record column that marks text which
-is not a JSON object.  Typed values and type checks are then read from the
-variants without parsing again.
+field, cannot tell a quoted number from a bare one, and stops reading at the end
+of the first value, so trailing text goes unnoticed.  The trade contract needs the
+JSON type of every field, so objects are parsed once into a struct of ``variant``
+fields (bare ``NaN`` and ``Infinity`` count as numbers), and typed values and type
+checks are read from the variants without parsing again.  The text is parsed as an
+element of a list, followed by a null, and only a list of exactly these two counts:
+that refuses text before or after the object, several objects and single quotes.
 """
 
 from __future__ import annotations
@@ -16,25 +17,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
-
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
 
-def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parse text into ``struct<field variant ..., _corrupt_record string>``.
+def parse_as(text: Column, fields: str) -> Column:
+    """Parse text into a struct of typed fields (``"name: type, ..."``); null unless it is one JSON object."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>",
+                         {"allowSingleQuotes": "false"})
+    # Named once in a lambda, so that the text is parsed once.
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
-    The struct is null for null or empty text; ``_corrupt_record`` is set when
-    the text is not a JSON object (invalid JSON, ``null``, arrays, scalars).
-    """
-    schema = ", ".join(f"`{f}` variant" for f in fields) + f", `{CORRUPT}` string"
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+def parse_object(text: Column, fields: Iterable[str]) -> Column:
+    """Parse text into ``struct<field variant ...>``; null unless it is one JSON object."""
+    return parse_as(text, ", ".join(f"`{f}`: variant" for f in fields))
 
 
 def is_object(parsed: Column) -> Column:
     """The parsed text was a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def json_type(v: Column) -> Column:

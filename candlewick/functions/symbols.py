@@ -10,7 +10,7 @@ QUOTE_SUFFIXES = ("USDT", "USDC", "USD", "EUR", "GBP", "BTC", "ETH")
 
 # No listed suffix ends with another, so at most one can end a symbol and the
 # lazy base below finds the same split as trying them in order.
-_SPLIT = r"(?s)^(.+?)(" + "|".join(QUOTE_SUFFIXES) + r")$"
+_SPLIT = r"(?s)^(.+?)(" + "|".join(QUOTE_SUFFIXES) + r")\z"
 
 
 def canonical_symbol(col: Column | str) -> Column:

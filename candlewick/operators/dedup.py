@@ -21,6 +21,14 @@ DEFAULT_ORDER = ("ingest_ts", "partition", "offset")
 _SIGN_BIT = -(2 ** 63)
 
 
+def inclusive(delay: str) -> str:
+    """The watermark delay that keeps rows exactly ``delay`` behind; Spark drops those at the watermark itself.
+
+    Event times are whole milliseconds.
+    """
+    return f"{delay} 1 millisecond"
+
+
 def dedup_earliest(df: DataFrame, keys: Sequence[str] = ("trade_id",),
                    order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Keep, per key, the row with the smallest ``order`` tuple.
@@ -42,13 +50,7 @@ def dedup_within_watermark(stream: DataFrame, keys: Sequence[str] = ("trade_id",
     State for a key is kept until the watermark passes its event time plus
     the delay, so state stays bounded; an id reused after that passes again.
     """
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(keys))
-
-
-def dedup_unbounded(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
-                    event_time: str = "event_time", delay: str = "15 seconds") -> DataFrame:
-    """Streaming dedup that remembers every key forever (state grows with distinct keys)."""
-    return stream.withWatermark(event_time, delay).dropDuplicates(list(keys))
+    return stream.withWatermark(event_time, inclusive(delay)).dropDuplicatesWithinWatermark(list(keys))
 
 
 def dedup_earliest_stream_keyed(stream: DataFrame, keys: Sequence[str] = ("trade_id",),
@@ -107,7 +109,7 @@ def dedup_earliest_stream_keyed(stream: DataFrame, keys: Sequence[str] = ("trade
                                       F.lit("-" * 16))
                            for c in order],
                          F.col(event_ms).cast("string"))
-    packed = (stream.withWatermark(event_time, delay)
+    packed = (stream.withWatermark(event_time, inclusive(delay))
               .select(*keys, event_time, order_key.alias("_order"),
                       F.to_json(F.struct(*rest)).alias("_payload")))
     timeout = GroupStateTimeout.EventTimeTimeout if retention_ms is not None else GroupStateTimeout.NoTimeout
@@ -178,9 +180,9 @@ def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",)
 
     # Timestamps cross into pandas as epoch microseconds: exact, and free of time-zone conversion.
     stamps = [f.name for f in stream.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    tracked = stream.withWatermark(event_time, delay)
+    tracked = stream.withWatermark(event_time, inclusive(delay))
     as_numbers = tracked.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in stream.columns])
     firsts = as_numbers.repartition(*keys).mapInPandas(earliest, as_numbers.schema)
     unseen = firsts.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
                              for c in stream.columns]).dropDuplicates(keys)
-    return unseen.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(keys)
+    return unseen.withWatermark(event_time, inclusive(delay)).dropDuplicatesWithinWatermark(keys)

@@ -86,9 +86,9 @@ def throughput_report(commit_lines: DataFrame) -> DataFrame:
     ``last_ms``.  The span is in seconds; rates exist only when it is
     positive.  Suits append-only tables: removals are ignored.
     """
-    add = F.from_json("line", "add struct<modificationTime: bigint, stats: string>").add
+    add = J.parse_as(F.col("line"), "add: struct<modificationTime: bigint, stats: string>").add
     adds = commit_lines.select("table_path", add.alias("add")).where(F.col("add").isNotNull())
-    records = F.coalesce(F.from_json(F.col("add.stats"), "numRecords bigint").numRecords, F.lit(0))
+    records = F.coalesce(J.parse_as(F.col("add.stats"), "numRecords: bigint").numRecords, F.lit(0))
     mtime = F.col("add.modificationTime")
     timed = F.when(mtime.isNotNull() & (mtime != 0), mtime)
     agg = adds.groupBy("table_path").agg(

@@ -1,13 +1,12 @@
 """Normalizing captured exchange frames into trades.
 
 A frame is one WebSocket message holding zero or more trades in its venue's
-shape.  All venues are handled in a single pass: the trimmed, lower-cased
-venue name picks the parser inside one ``CASE`` expression (only the matching
-branch runs for a row), every branch yields an array of trades of the same
-schema, and one ``explode`` flattens them.  Leaves are read as text and then
-converted with ``try_cast`` so quoted and bare numbers both work and one
-unreadable field nulls that field only: a bad trade never costs the good
-trades of its frame, and a bad frame never stops the job.
+shape.  All venues are handled in a single pass: each frame is parsed once, the
+trimmed, lower-cased venue name says where its trades lie, and one ``explode``
+gives a row per trade.  Fields are read as text and then converted with
+``try_cast``, so quoted and bare numbers both work and whatever cannot be read is
+null: a bad trade never costs the good trades of its frame, and a bad frame
+never stops the job.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions import json as J
+from candlewick.functions.rows import keep_where
 from candlewick.functions.symbols import canonical_symbol
 from candlewick.functions.times import in_trade_time_range, iso_to_millis
 
@@ -22,12 +23,15 @@ VENUES = ("coinbase", "binance", "kraken")
 
 TRADE_OUT_FIELDS = ("trade_id", "exchange", "symbol", "price", "quantity", "side", "trade_ts", "ingest_ts")
 
-_COINBASE = ("channel string, events array<struct<trades: array<struct<trade_id: string, "
-             "product_id: string, price: string, size: string, side: string, time: string>>>>")
-_BINANCE_FIELDS = "e: string, a: string, s: string, p: string, q: string, T: string, m: string"
-_BINANCE = f"{_BINANCE_FIELDS.replace(': ', ' ')}, data struct<{_BINANCE_FIELDS}>"
-_KRAKEN = ("channel string, data array<struct<symbol: string, side: string, price: string, "
-           "qty: string, trade_id: string, timestamp: string>>")
+# Top-level fields of all venues' frames; a bare Binance trade has its own fields there.
+_FRAME_FIELDS = ("channel", "events", "data", "e", "a", "s", "p", "q", "T", "m")
+
+# Where each venue's trades hold what a trade needs.
+_PATHS = {
+    "coinbase": {"id": "trade_id", "symbol": "product_id", "price": "price", "quantity": "size", "side": "side", "time": "time"},
+    "binance": {"id": "a", "symbol": "s", "price": "p", "quantity": "q", "side": "m", "time": "T"},
+    "kraken": {"id": "trade_id", "symbol": "symbol", "price": "price", "quantity": "qty", "side": "side", "time": "timestamp"},
+}
 
 
 def venue_key(venue: Column) -> Column:
@@ -35,64 +39,34 @@ def venue_key(venue: Column) -> Column:
     return F.lower(F.trim(venue))
 
 
-def _trade(trade_id, exchange, symbol, price, qty, side, trade_ts, ingest_ts) -> Column:
-    return F.struct(
-        trade_id.cast("string").alias("trade_id"),
-        F.lit(exchange).alias("exchange"),
-        symbol.alias("symbol"),
-        price.try_cast("double").alias("price"),
-        qty.try_cast("double").alias("quantity"),
-        side.alias("side"),
-        trade_ts.cast("bigint").alias("trade_ts"),
-        ingest_ts.alias("ingest_ts"),
-    )
-
+def _listed(value: Column, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, "array<variant>")
 
-def coinbase_trades(frame: Column, ingest_ts: Column) -> Column:
-    """Trades of a Coinbase ``market_trades`` frame.
 
-    The reported side is the maker's, so it is inverted: ``BUY`` in any case,
-    or no side at all, means the taker sold.
-    """
-    p = F.from_json(frame, _COINBASE)
-    events = F.filter(p.events, lambda e: e.isNotNull() & e.trades.isNotNull())
-    trades = F.flatten(F.transform(events, lambda e: e.trades))
+def _elements(frame: Column, venue: str) -> Column:
+    """The trades of a parsed frame as a list of JSON values; null for frames that carry none."""
+    if venue == "coinbase":
+        lists = F.filter(F.transform(_listed(frame.events), lambda event: _listed(event, "$.trades")), lambda x: x.isNotNull())
+        return F.when(J.as_string(frame.channel) == "market_trades", F.flatten(lists))
+    if venue == "kraken":
+        return F.when(J.as_string(frame.channel) == "trade", _listed(frame.data))
+    wrapped = F.try_variant_get(frame.data, "$", "map<string, variant>")
+    bare = F.map_from_arrays(F.array(*[F.lit(f) for f in _FRAME_FIELDS[3:]]), F.array(*[frame[f] for f in _FRAME_FIELDS[3:]]))
+    trade = F.coalesce(wrapped, bare)
+    return F.when(J.as_string(trade["e"]) == "aggTrade", F.array(F.to_variant_object(trade)))
 
-    def one(t):
-        side = F.when(F.upper(t.side) == "BUY", "SELL").when(t.side.isNull(), "SELL").otherwise("BUY")
-        return _trade(F.concat(F.lit("coinbase:"), t.trade_id), "coinbase", canonical_symbol(t.product_id),
-                      t.price, t.size, side, iso_to_millis(t.time), ingest_ts)
 
-    return F.when(p.channel == "market_trades", F.transform(trades, one))
+def _side(venue: str, reported: Column) -> Column:
+    """The taker's side.
 
-
-def binance_trades(frame: Column, ingest_ts: Column) -> Column:
-    """The trade of a Binance ``aggTrade`` frame, bare or wrapped in a ``data`` envelope.
-
-    ``m`` true means the buyer was the maker, so the taker sold.
+    Coinbase reports the maker's, and none means a buying maker; Binance says whether the buyer was the maker;
+    Kraken reports the taker's, and anything but a buy is a sell.
     """
-    p = F.from_json(frame, _BINANCE)
-    bare = F.struct(*[p[c].alias(c) for c in ("e", "a", "s", "p", "q", "T", "m")])
-    t = F.when(p.data.isNotNull(), p.data).otherwise(bare)
-    side = F.when(F.lower(t.m) == "true", "SELL").otherwise("BUY")
-    trade = _trade(F.concat(F.lit("binance:"), t.a), "binance", canonical_symbol(t.s),
-                   t.p, t.q, side, t.T.try_cast("bigint"), ingest_ts)
-    return F.when(t.e == "aggTrade", F.array(trade))
-
-
-def kraken_trades(frame: Column, ingest_ts: Column) -> Column:
-    """Trades of a Kraken ``trade`` channel frame; ``buy`` in any case is a taker buy, anything else a sell."""
-    p = F.from_json(frame, _KRAKEN)
-
-    def one(t):
-        side = F.when(F.lower(t.side) == "buy", "BUY").otherwise("SELL")
-        return _trade(F.concat(F.lit("kraken:"), t.trade_id), "kraken", canonical_symbol(t.symbol),
-                      t.price, t.qty, side, iso_to_millis(t.timestamp), ingest_ts)
-
-    return F.when(p.channel == "trade", F.transform(p.data, one))
-
-
-_PARSERS = {"coinbase": coinbase_trades, "binance": binance_trades, "kraken": kraken_trades}
+    if venue == "coinbase":
+        return F.when(reported.isNull() | (F.upper(reported) == "BUY"), "SELL").otherwise("BUY")
+    if venue == "binance":
+        return F.when(F.lower(reported) == "true", "SELL").otherwise("BUY")
+    return F.when(F.lower(reported) == "buy", "BUY").otherwise("SELL")
 
 
 def frame_trades(frames: DataFrame, venues=VENUES) -> DataFrame:
@@ -103,14 +77,34 @@ def frame_trades(frames: DataFrame, venues=VENUES) -> DataFrame:
     ``ingest_ts`` is the frame's receive time in epoch milliseconds.
     Unknown or null venues and frames that are not JSON objects give no rows.
     """
-    key = venue_key(F.col("venue"))
-    ingest = F.unix_millis(F.col("received_at"))
-    expr = None
-    for v in venues:
-        branch = _PARSERS[v](F.col("frame"), ingest)
-        expr = F.when(key == v, branch) if expr is None else expr.when(key == v, branch)
-    return (frames.select("frame_id", "venue", F.explode(expr).alias("t"))
-            .select("frame_id", "venue", *[F.col(f"t.{f}").alias(f) for f in TRADE_OUT_FIELDS]))
+    def by_venue(one):
+        found = F.lit(None)
+        for venue in venues:
+            found = F.when(F.col("_venue") == venue, one(venue)).otherwise(found)
+        return found
+
+    parsed = frames.select("frame_id", "venue", venue_key(F.col("venue")).alias("_venue"),
+                           F.unix_millis(F.col("received_at")).alias("ingest_ts"),
+                           J.parse_object(F.col("frame"), _FRAME_FIELDS).alias("_frame"))
+    # The generator step keeps the parse from being copied into every expression that reads it.
+    parsed = keep_where(parsed, F.col("_venue").isin(*venues) & J.is_object(F.col("_frame")), *map(F.col, parsed.columns))
+    trades = parsed.select("frame_id", "venue", "_venue", "ingest_ts",
+                           F.explode(by_venue(lambda venue: _elements(F.col("_frame"), venue))).alias("_trade"))
+    text = {part: by_venue(lambda venue: F.try_variant_get("_trade", f"$.{_PATHS[venue][part]}", "string")).alias(part)
+            for part in _PATHS["coinbase"]}
+    fields = trades.select("frame_id", "venue", "_venue", "ingest_ts", *text.values())
+    return fields.select(
+        "frame_id", "venue",
+        F.concat("_venue", F.lit(":"), "id").alias("trade_id"),
+        F.col("_venue").alias("exchange"),
+        canonical_symbol("symbol").alias("symbol"),
+        F.col("price").try_cast("double").alias("price"),
+        F.col("quantity").try_cast("double").alias("quantity"),
+        by_venue(lambda venue: _side(venue, F.col("side"))).alias("side"),
+        F.when(F.col("_venue") == "binance", F.col("time").try_cast("bigint"))
+        .otherwise(iso_to_millis(F.col("time"))).alias("trade_ts"),
+        "ingest_ts",
+    )
 
 
 def _finite(c: Column) -> Column:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import json as J
+from candlewick.functions.rows import keep_where
 from candlewick.functions.symbols import canonical_symbol
 from candlewick.functions.text import strip_whitespace
 from candlewick.operators.decode import typed_trade
 from candlewick.schemas import TRADE_FIELDS
-from candlewick.sources.tables import read_table, spread
+from candlewick.sources.tables import read_table
 
 
 def allow_list(symbol_lists: DataFrame, list_name: str) -> DataFrame:
@@ -19,19 +20,6 @@ def allow_list(symbol_lists: DataFrame, list_name: str) -> DataFrame:
             .select(canonical_symbol("spec").alias("symbol")).distinct())
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as ``(file_name, line_no, line)`` rows.
-
-    Line numbers are 1-based within each file.  Each file is read whole by
-    one task (``wholetext``) so numbering is exact; split large captures into
-    several files to spread the work.
-    """
-    files = (spark.read.option("wholetext", "true").text(path)
-             .select(F.input_file_name().alias("file_name"), F.col("value")))
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
 def scan_lines(lines: DataFrame, allowed: DataFrame) -> DataFrame:
     """Decode trade lines and keep those whose symbol is allow-listed.
 
@@ -44,16 +32,15 @@ def scan_lines(lines: DataFrame, allowed: DataFrame) -> DataFrame:
     """
     text = strip_whitespace("line")
     parsed = (lines.select("file_name", "line_no", text.alias("_text"))
-              .where(F.col("_text") != "")
-              .withColumn("_parsed", J.parse_object(F.col("_text"), TRADE_FIELDS))
-              .where(J.is_object(F.col("_parsed"))))
-    trades = parsed.select("file_name", "line_no", typed_trade(F.col("_parsed")).alias("t"))
+              .withColumn("_parsed", J.parse_object(F.col("_text"), TRADE_FIELDS)))
+    objects = keep_where(parsed, J.is_object(F.col("_parsed")), *map(F.col, ("file_name", "line_no", "_parsed")))
+    trades = objects.select("file_name", "line_no", typed_trade(F.col("_parsed")).alias("t"))
     flat = trades.select("file_name", "line_no", *[F.col(f"t.{f}").alias(f) for f in TRADE_FIELDS])
     return flat.join(allowed, on="symbol", how="left_semi").select("file_name", "line_no", *TRADE_FIELDS)
 
 
 def replay_scan(spark: SparkSession, data_dir: str, list_name: str = "replay") -> DataFrame:
     """Allow-listed trades of the captured replay lines, ordered by trade time, then file and line."""
-    lines = spread(read_table(spark, data_dir, "replay_lines"))
+    lines = read_table(spark, data_dir, "replay_lines")
     allowed = allow_list(read_table(spark, data_dir, "watch_symbols"), list_name)
     return scan_lines(lines, allowed).orderBy("trade_ts", "file_name", "line_no")

@@ -9,17 +9,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over the cluster when it arrives in fewer splits than there are cores.
-
-    JSON decoding is CPU-bound per record; a table stored as one row group
-    would otherwise be parsed by a single task.  Large inputs already come in
-    many splits and pass through unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet``.
 

@@ -27,7 +27,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import contract as K
 from candlewick.operators import decode as D
 from candlewick.operators.dedup import (EXACT_STREAM_SETTINGS, dedup_earliest_stream,
-                                        dedup_earliest_stream_keyed, dedup_within_watermark)
+                                        dedup_earliest_stream_keyed, dedup_within_watermark, inclusive)
 from candlewick.sources import transport
 from candlewick.streaming import sinks
 
@@ -77,11 +77,11 @@ def accepted_unique_trades(records: DataFrame, settings: Settings = DEFAULTS,
     if retention_ms is not None:
         unique = dedup_earliest_stream_keyed(trades, keys, delay=settings.watermark_delay,
                                              retention_ms=retention_ms)
-        return unique.withWatermark("event_time", settings.watermark_delay)
+        return unique.withWatermark("event_time", inclusive(settings.watermark_delay))
     return dedup_earliest_stream(trades, keys, delay=settings.watermark_delay)
 
 
-def _start(spark: SparkSession, writer):
+def start_query(spark: SparkSession, writer):
     """Start a query that holds the exact dedup, under the settings it needs.
 
     A started query keeps its own copy of the session settings, so they are
@@ -116,7 +116,7 @@ def start_dedup(spark: SparkSession, source: TradeSource, out_path: str, checkpo
     writer = (trades.writeStream.outputMode("append")
               .foreachBatch(sinks.RecordSink(out_path))
               .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, trigger, settings))
+    return start_query(spark, _trigger(writer, trigger, settings))
 
 
 def start_candles(spark: SparkSession, source: TradeSource, table_path: str, checkpoint: str,
@@ -127,7 +127,7 @@ def start_candles(spark: SparkSession, source: TradeSource, table_path: str, che
     writer = (candles.writeStream.outputMode("update")
               .foreachBatch(sinks.CandleSink(table_path, changes_path, jdbc, clock))
               .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, trigger, settings))
+    return start_query(spark, _trigger(writer, trigger, settings))
 
 
 def start_anomalies(spark: SparkSession, source: TradeSource, scored_path: str, table_path: str,
@@ -140,7 +140,7 @@ def start_anomalies(spark: SparkSession, source: TradeSource, scored_path: str,
               .foreachBatch(sinks.AnomalySink(scored_path, table_path, changes_path, jdbc,
                                               settings.zscore_threshold, clock))
               .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, trigger, settings))
+    return start_query(spark, _trigger(writer, trigger, settings))
 
 
 @dataclass
@@ -170,12 +170,20 @@ def start_pipeline(spark: SparkSession, source: TradeSource, root: str, trigger:
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has finished (for bounded triggers such as ``availableNow``)."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception():
-            raise q.exception()
+    """Wait until every query has finished (for bounded triggers such as ``availableNow``).
+
+    When one fails, the others are stopped and its error is raised.
+    """
+    try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def run_until_any_ends(spark: SparkSession, queries: list[StreamingQuery]) -> None:

@@ -140,7 +140,9 @@ class AnomalySink:
             earlier = (lake.read_versions(spark, self.table_path, before_batch=batch_id)
                        .where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
                        .groupBy(*ANOMALY_KEY).agg(F.min("detected_at").alias("_first")))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return stamped.withColumn("detected_at", F.col("updated_at"))
         return (stamped.join(earlier, on=list(ANOMALY_KEY), how="left")
                 .withColumn("detected_at", F.coalesce("_first", "updated_at")).drop("_first"))

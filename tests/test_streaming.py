@@ -166,7 +166,7 @@ def test_dedup_stream_drops_late_trades_at_once_and_remembers_their_ids(spark, r
     unique = jobs.accepted_unique_trades(jobs.TradeSource(path=live).read(spark), retention_ms=retention_ms)
     writer = (unique.writeStream.outputMode("append").foreachBatch(sinks.RecordSink(f"{run}/out"))
               .option("checkpointLocation", f"{run}/ck").trigger(**ONCE))
-    jobs._start(spark, writer).awaitTermination()
+    jobs.start_query(spark, writer).awaitTermination()
     got = sorted((r.trade_id, r.symbol, r.price) for r in spark.read.parquet(f"{run}/out").collect())
     expected = [("x:1", "A", 2.0), ("x:2", "A", 1.0), ("x:3", "A", 1.0), ("x:5", "A", 1.0), ("x:6", "A", 1.0)]
     if retention_ms is not None:
