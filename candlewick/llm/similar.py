@@ -2,7 +2,8 @@
 
 The corpus orders all shingles, rarest first.  Two similar texts must share a shingle among the first few of both:
 their prefixes.  A longer prefix, by m - 1 shingles, must share m of them.  Each text takes the length for which its
-estimated cost is lowest: shingles looked up, by how common they are, and texts to compare afterwards.
+estimated cost is lowest: prefix shingles to match, by how common they are, and texts to compare afterwards.  Texts
+meet by the shortest prefixes, and only those that share enough of the longer ones are compared.
 
 Texts with equal sets stand for one another, and large groups of similar texts are not spread into all their pairs.
 First each text is compared with the most typical text of each of its prefix shingles, which links most of a group.
@@ -29,8 +30,8 @@ KEY_BITS = 48
 MOST_MATCHES, COMPARISON = 4, 20
 
 SIGNATURE = (
-    "doc_id long, n_shingles int, node long, matches int, rare int, prefix array<struct<shingle: long, reach: int>>,"
-    " shingles array<long>"
+    "doc_id long, n_shingles int, node long, length int, matches int, rare int,"
+    " leads array<struct<shingle: long, reach: int>>, shingles array<long>"
 )
 
 
@@ -58,7 +59,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def choose_prefix(uses: np.ndarray, percent: int) -> tuple[int, int]:
-    """How many shingles of a text to look up, given all their counts in order, and how many must match."""
+    """Length of a text's prefix, given the counts of all its shingles in order, and how many of it must match."""
     n = len(uses)
     smallest_partner = -(-percent * n // 100)
     overlap = -(-percent * (n + smallest_partner) // (100 + percent))
@@ -76,7 +77,7 @@ def _sign(texts: pa.Table, told: pa.Table, size: int, percent: int) -> pa.Table:
     rows = []
     for doc_id, start, end in zip(texts["doc_id"].to_pylist(), first[:-1], first[1:]):
         if start == end:
-            rows.append((doc_id, 0, None, 0, 0, [], []))
+            rows.append((doc_id, 0, None, 0, 0, 0, [], []))
             continue
         own, where = np.unique(hashes[start:end], return_index=True)
         uses, n = counts[start:end][where], len(own)
@@ -84,26 +85,29 @@ def _sign(texts: pa.Table, told: pa.Table, size: int, percent: int) -> pa.Table:
         order = np.lexsort((own, uses))
         rare = int(np.count_nonzero(uses == 1))
         length, matches = choose_prefix(uses[order], percent)
-        # Largest partner that may still share enough when this is among the first shared shingles; those that no
-        # other text has are never shared.
-        places = np.arange(rare, length)
-        reach = np.minimum(n - places + matches - 1, n - rare) * (100 + percent) // percent - n
+        # Largest partner that may still share enough when this is the first shared shingle; those that no other text
+        # has are never shared.
+        places = np.arange(rare, length - matches + 1)
+        reach = (n - places) * (100 + percent) // percent - n
         keep = reach >= -(-percent * n // 100)
-        prefix = list(zip(own[order[places[keep]]].view(np.int64).tolist(), reach[keep].tolist()))
-        rows.append((doc_id, n, node, matches, rare * 1000 // n, prefix, own.view(np.int64) if prefix else []))
+        leads = list(zip(own[order[places[keep]]].view(np.int64).tolist(), reach[keep].tolist()))
+        shingles = own[order].view(np.int64) if leads else []
+        rows.append((doc_id, n, node, length, matches, rare * 1000 // n, leads, shingles))
     pair = pa.struct([("shingle", pa.int64()), ("reach", pa.int32())])
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pair), pa.list_(pa.int64())]
-    names = ["doc_id", "n_shingles", "node", "matches", "rare", "prefix", "shingles"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), *[pa.int32()] * 3, pa.list_(pair), pa.list_(pa.int64())]
+    names = ["doc_id", "n_shingles", "node", "length", "matches", "rare", "leads", "shingles"]
     return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets reach the threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    """Those of the pairs ``a``, ``b`` whose prefixes share enough and whose sets reach the threshold."""
+    prefix = F.slice("shingles", 1, F.col("length"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"), prefix.alias("start_x"), F.col("matches").alias("m"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"), prefix.alias("start_y"), F.col("matches").alias("n"))
+    met = F.size(F.array_intersect("start_x", "start_y")) >= F.least("m", "n")
     shared = F.size(F.array_intersect("x", "y"))
     enough = shared * (100 + percent) >= percent * (F.size("x") + F.size("y"))
-    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(F.when(met, enough)).select("a", "b")
 
 
 def similar_groups(
@@ -126,10 +130,10 @@ def similar_groups(
         partial(_sign, size=shingle_words, percent=percent),
         SIGNATURE,
     ).checkpoint()
-    leaders = signed.where(F.size("prefix") > 0).dropDuplicates(["node"])
-    sets = leaders.select("node", "shingles")
-    tokens = leaders.select("node", F.col("n_shingles").alias("n"), "matches", "rare", F.explode("prefix").alias("p"))
-    tokens = tokens.select("node", "n", "matches", "rare", "p.shingle", "p.reach")
+    leaders = signed.where(F.size("leads") > 0).dropDuplicates(["node"])
+    sets = leaders.select("node", "length", "matches", "shingles")
+    tokens = leaders.select("node", F.col("n_shingles").alias("n"), "rare", F.explode("leads").alias("p"))
+    tokens = tokens.select("node", "n", "rare", "p.shingle", "p.reach")
     typical = tokens.groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min("n").alias("least"), F.min(F.struct("rare", "node", "n", "reach")).alias("t")
     )
@@ -146,18 +150,17 @@ def similar_groups(
     own = groups.withColumnRenamed("component", "own")
     main = groups.select(F.col("node").alias("typical"), F.col("component").alias("main"))
     placed = tokens.join(own, "node", "left").join(main, "typical", "left").select(
-        "shingle", "node", "n", "matches", "reach", F.coalesce("own", "node").alias("own"), F.coalesce("main", "typical").alias("main")
+        "shingle", "node", "n", "reach", F.coalesce("own", "node").alias("own"), F.coalesce("main", "typical").alias("main")
     )
     apart = placed.where("own <> main")
-    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "matches", "reach", "own", "main")])
+    others = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "reach", "own", "main")])
     pairs = (
         apart.join(others, "shingle")
         .where("own <> other_own AND n <= other_reach AND other_n <= reach AND (other_own = other_main OR node < other_node)")
-        .groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-        .agg(F.count("*").alias("met"), F.min(F.least("matches", "other_matches")).alias("needed"))
-        .where("met >= needed")
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        .distinct()
     )
-    links = near.unionByName(_similar(pairs.select("a", "b"), sets, percent))
+    links = near.unionByName(_similar(pairs, sets, percent))
     groups = connected_components(links)
 
     grouped = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
