@@ -1,7 +1,9 @@
 """Batch jobs over a table of transport records (a captured trade topic).
 
 Every function takes a SparkSession and the folder holding the tables and
-returns a DataFrame; nothing is collected.
+returns a DataFrame; nothing is collected.  The backfills and the rejects are
+written as a table first, to the new folder ``table_path`` or one under the
+shared checkpoint folder, and returned as read back.
 """
 
 from __future__ import annotations
@@ -18,9 +20,17 @@ from candlewick.operators import contract as K
 from candlewick.operators import decode as D
 from candlewick.operators import lateness as L
 from candlewick.operators.dedup import dedup_earliest
+from candlewick.session import new_run_dir
 from candlewick.sources.transport import read_records
 
 
+def _stored(rows: DataFrame, name: str, table_path: str | None) -> DataFrame:
+    """Write rows to a folder that does not exist yet and read them back."""
+    path = table_path or new_run_dir(rows.sparkSession, name)
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record decoded into the trade struct, with topic, partition, offset and broker time."""
     return D.decode_records(read_records(spark, data_dir))
@@ -41,9 +51,9 @@ def contract_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.contract_trades(read_records(spark, data_dir))
 
 
-def trade_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the trade contract refuses, each with the first reason that applies."""
-    return K.contract_rejects(read_records(spark, data_dir))
+def trade_rejects(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Send the records that the trade contract refuses to the dead letters, each with the first reason that applies."""
+    return _stored(K.contract_rejects(read_records(spark, data_dir)), "dead-letters", table_path)
 
 
 def deduplicated_trades(spark: SparkSession, data_dir: str,
@@ -58,45 +68,59 @@ def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
                            order_by=("event_time", "trade_id", "partition", "offset"))
 
 
-def candle_backfill(spark: SparkSession, data_dir: str, window: str = DEFAULTS.candle_window,
-                    slide: str = DEFAULTS.candle_slide) -> DataFrame:
-    """The candle table rebuilt in batch from deduplicated trades."""
+def unique_candles(spark: SparkSession, data_dir: str, window: str = DEFAULTS.candle_window,
+                   slide: str = DEFAULTS.candle_slide) -> DataFrame:
+    """Candles from deduplicated trades."""
     return C.build_candles(deduplicated_trades(spark, data_dir), window, slide)
 
 
+def candle_backfill(spark: SparkSession, data_dir: str, window: str = DEFAULTS.candle_window,
+                    slide: str = DEFAULTS.candle_slide, table_path: str | None = None) -> DataFrame:
+    """Rebuild the candle table, one row per symbol and window start, from deduplicated trades."""
+    return _stored(unique_candles(spark, data_dir, window, slide), "candle-backfill", table_path)
+
+
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-hour candles from deduplicated trades."""
-    return candle_backfill(spark, data_dir, "1 hour", "1 hour")
+    return unique_candles(spark, data_dir, "1 hour", "1 hour")
 
 
 def sliding_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-minute candles sliding by 1 minute from deduplicated trades."""
-    return candle_backfill(spark, data_dir, "5 minutes", "1 minute")
+    return unique_candles(spark, data_dir, "5 minutes", "1 minute")
 
 
-def anomaly_backfill(spark: SparkSession, data_dir: str, window: str = DEFAULTS.anomaly_window,
-                     slide: str = DEFAULTS.anomaly_slide,
-                     zscore_threshold: float = DEFAULTS.zscore_threshold,
-                     min_trades: int = DEFAULTS.min_trades) -> DataFrame:
+def scored_windows(spark: SparkSession, data_dir: str, window: str = DEFAULTS.anomaly_window,
+                   slide: str = DEFAULTS.anomaly_slide,
+                   zscore_threshold: float = DEFAULTS.zscore_threshold,
+                   min_trades: int = DEFAULTS.min_trades) -> DataFrame:
     """Every scored window of deduplicated trades, with its flag."""
     return A.score_windows(deduplicated_trades(spark, data_dir), window, slide,
                            zscore_threshold, min_trades)
 
 
+def anomaly_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None, **scoring) -> DataFrame:
+    """Rebuild the table of scored windows, one row per symbol, window start and metric.
+
+    ``scoring`` takes the window, slide and thresholds of :func:`scored_windows`.
+    """
+    return _stored(scored_windows(spark, data_dir, **scoring), "anomaly-backfill", table_path)
+
+
 def notional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged windows only: largest notional at least three sample deviations above the mean."""
-    return A.flagged_only(anomaly_backfill(spark, data_dir))
+    return A.flagged_only(scored_windows(spark, data_dir))
 
 
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector with 5-hour windows sliding by 1 hour, for sparse symbols."""
-    return anomaly_backfill(spark, data_dir, "5 hours", "1 hour")
+    return scored_windows(spark, data_dir, "5 hours", "1 hour")
 
 
 def records_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest 1-minute candle with its change and direction."""
     from candlewick.operators.serving import latest_per_symbol
-    summary = latest_per_symbol(candle_backfill(spark, data_dir))
+    summary = latest_per_symbol(unique_candles(spark, data_dir))
     return C.candle_change(summary)
 
 

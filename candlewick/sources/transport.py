@@ -45,46 +45,43 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
 
 
 def spool_for_replay(records: DataFrame, path: str,
-                     records_per_file: int = DEFAULTS.max_records_per_trigger,
-                     order: tuple[str, ...] = ("partition", "offset"),
-                     rows_per_job: int = 100_000) -> str:
+                     records_per_trigger: int = DEFAULTS.max_records_per_trigger,
+                     order: tuple[str, ...] | None = None, files_per_trigger: int = 1) -> str:
     """Lay a captured table out as a replayable file stream.
 
-    A file stream takes files in modification-time order, so the table is
-    cut into consecutive chunks of at most ``records_per_file`` rows in
-    ``order`` and the chunks become files one after the other.  Reading one
-    file per trigger then admits at most that many rows per trigger, like the
-    Kafka source's per-trigger cap.
-
-    Numbering and chunking run over the whole cluster (range partitions and
-    a per-partition count, see :func:`candlewick.operators.ranks.ordered_positions`)
-    and the numbered rows are staged in parallel beside ``path``.  The final
-    copy runs in order, as many whole chunks per job as fit in
-    ``rows_per_job`` rows (at least one): one task sorts them and writes them
-    as consecutive files, so no task holds more than that or one chunk,
-    however large the table.  This serves replays and backfills of captured
-    tables; a live feed is read from the broker.
+    Read with ``files_per_trigger`` files per trigger, the stream admits at most
+    ``records_per_trigger`` rows each time, like the Kafka source's per-trigger cap.
+
+    Without an ``order``, every task writes its own rows as small files, in one job
+    and without a shuffle.  With one, the table is cut into consecutive stretches
+    of ``records_per_trigger`` rows.  A file stream takes files in
+    modification-time order, so the stretches are written one after the other, each
+    by ``files_per_trigger`` tasks: raise both together for large replays.  Numbering
+    and staging run over the whole cluster (see
+    :func:`candlewick.operators.ranks.ordered_positions`).  A live feed is read
+    from the broker.
     """
     from candlewick.operators.ranks import ordered_positions
 
+    per_trigger = int(records_per_trigger)
+    if order is None:
+        per_file = max(1, per_trigger // files_per_trigger)
+        records.write.mode("errorifexists").option("maxRecordsPerFile", per_file).parquet(path)
+        return path
     spark = records.sparkSession
-    per_file = int(records_per_file)
-    per_job = max(1, int(rows_per_job) // per_file)
-    staged = f"{path.rstrip('/')}_chunks"
+    staged = f"{path.rstrip('/')}_stretches"
     numbered = ordered_positions(records, order, "_pos")
-    numbered = numbered.withColumn("_group", F.floor(F.col("_pos") / F.lit(per_file * per_job)))
-    numbered.write.mode("errorifexists").partitionBy("_group").parquet(staged)
+    numbered = numbered.withColumn("_stretch", F.floor(F.col("_pos") / F.lit(per_trigger)))
+    numbered.write.mode("errorifexists").partitionBy("_stretch").parquet(staged)
     schema = T.StructType([*records.schema.fields, T.StructField("_pos", T.LongType())])
     total = spark.read.schema(schema).parquet(staged).count()  # answered from the Parquet footers
-    groups = -(-total // (per_file * per_job))
-    if groups == 0:
+    if total == 0:
         records.limit(0).write.mode("errorifexists").parquet(path)
-    for g in range(groups):
-        # Sequential on purpose: each group's files must be newer than the ones before them.  A group
-        # starts at a multiple of ``per_file``, so every file is exactly one chunk.
-        (spark.read.schema(schema).parquet(f"{staged}/_group={g}")
-         .coalesce(1).sortWithinPartitions("_pos").drop("_pos")
-         .write.mode("append").option("maxRecordsPerFile", per_file).parquet(path))
+    for stretch in range(-(-total // per_trigger)):
+        # Rows are dealt by position, so every task has some and each full stretch has the same number of files.
+        (spark.read.schema(schema).parquet(f"{staged}/_stretch={stretch}")
+         .repartitionById(files_per_trigger, (F.col("_pos") % files_per_trigger).cast("int")).drop("_pos")
+         .write.mode("append").parquet(path))
     return path
 
 

@@ -123,22 +123,46 @@ def test_ordered_positions_match_a_plain_sort(spark):
     assert got == expected
 
 
-@pytest.mark.parametrize("rows_per_job", [100_000, 1_400])
-def test_spool_cuts_ordered_chunks_written_oldest_first(spark, sf001, rows_per_job):
+@pytest.mark.parametrize("files_per_trigger", [1, 3])
+def test_spool_cuts_ordered_stretches_written_oldest_first(spark, sf001, files_per_trigger):
     run = new_run_dir(spark, "test-spool")
     path = transport.spool_for_replay(transport.read_records(spark, sf001), f"{run}/topic", 700,
-                                      order=transport.CONSUMER_ORDER, rows_per_job=rows_per_job)
+                                      order=transport.CONSUMER_ORDER, files_per_trigger=files_per_trigger)
     files = sorted(glob.glob(f"{path.replace('file:', '')}/*.parquet"), key=os.path.getmtime)
+    triggers = [files[i:i + files_per_trigger] for i in range(0, len(files), files_per_trigger)]
     records = transport.read_records(spark, sf001)
     total = records.count()
-    assert len(files) == -(-total // 700)
-    keys = []
-    for f in files:
-        chunk = spark.read.parquet(f).select(*transport.CONSUMER_ORDER).collect()
-        assert 0 < len(chunk) <= 700
-        keys.append((min(chunk), max(chunk)))
+    assert len(triggers) == -(-total // 700)
+    keys, rows = [], 0
+    for own in triggers:
+        stretch = spark.read.parquet(*own).select(*transport.CONSUMER_ORDER).collect()
+        assert len(stretch) == min(700, total - rows)
+        rows += len(stretch)
+        keys.append((min(stretch), max(stretch)))
     assert all(earlier[1] <= later[0] for earlier, later in zip(keys, keys[1:]))
-    assert sum(spark.read.parquet(f).count() for f in files) == total
+    assert rows == total
+
+
+def test_spool_without_order_keeps_every_row_under_the_cap(spark, sf001):
+    run = new_run_dir(spark, "test-unordered-spool")
+    records = transport.read_records(spark, sf001)
+    path = transport.spool_for_replay(records, f"{run}/topic", 700, files_per_trigger=2)
+    files = glob.glob(f"{path.replace('file:', '')}/*.parquet")
+    assert all(spark.read.parquet(f).count() <= 350 for f in files)
+    assert_rows_equal(spark.read.parquet(path).collect(), records.collect())
+
+
+def test_replayed_streams_return_what_the_batch_jobs_return(spark, sf001):
+    from candlewick.plans import serving, streams, venues
+    for stream, batch in [
+        (streams.trade_stream_source, transport.read_records),
+        (streams.raw_ingest_stream, trades.valid_trades),
+        (streams.live_summary_stream, serving.latest_symbol_summary),
+        (streams.venue_stream_normalize, venues.trade_capture_publish),
+    ]:
+        got, expected = stream(spark, sf001), batch(spark, sf001)
+        assert expected.count() > 0
+        assert_rows_equal(got.select(*expected.columns).collect(), expected.collect())
 
 
 @pytest.mark.parametrize("retention_ms", [None, 10 ** 12])

@@ -6,12 +6,14 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from candlewick.operators import contract as K
 from candlewick.operators import decode as D
 from candlewick.plans import trades
 from candlewick.schemas import TRANSPORT_RECORD
+from candlewick.session import new_run_dir
 from tests.compare import assert_rows_equal
 
 FIELDS = ("trade_id", "exchange", "symbol", "price", "quantity", "side", "trade_ts", "ingest_ts")
@@ -201,3 +203,20 @@ def test_republished_values_decode_back_unchanged(spark, sf001):
     assert_rows_equal(got, want)
     keys = out.select("key", F.get_json_object("value", "$.symbol").alias("s")).where("key != s").count()
     assert keys == 0
+
+
+@pytest.mark.parametrize("job, keys", [
+    (trades.candle_backfill, ["symbol", "window_start"]),
+    (trades.anomaly_backfill, ["symbol", "window_start", "metric"]),
+    (trades.trade_rejects, None),  # refused records may repeat
+])
+def test_backfills_and_rejects_are_written_as_tables(spark, sf001, job, keys):
+    path = new_run_dir(spark, "test-table")
+    returned = job(spark, sf001, table_path=path)
+    stored = spark.read.parquet(path)
+    assert stored.count() > 0
+    assert_rows_equal(returned.collect(), stored.collect())
+    if keys:
+        assert stored.select(keys).distinct().count() == stored.count()
+    with pytest.raises(AnalysisException):
+        job(spark, sf001, table_path=path)
