@@ -83,6 +83,9 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int)
     first = 2.0 - 2.0 * (q @ v[: max(4 * k, len(v) // 8)].T)
     first[own[:, : first.shape[1]]] = np.inf
     bar = np.partition(first, k - 1, axis=1)[:, k - 1]
+    sets_bar = first <= bar[:, None]
+    # Rounding of float32 sums, which is all that is left of the distance between equal vectors.
+    noise = 1e-6 * dims
     done, pairs, partial_distance = 0, None, None
     for share in STEPS:
         end = max(done + 1, int(share * dims))
@@ -90,13 +93,17 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int)
             a, b = q[:, :end], v[:, :end]
             partial_distance = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T)
             strays = FORGIVEN * np.sqrt(2.0 * (1 - end / dims) / end)
-            pairs = np.nonzero((partial_distance * (dims / end) <= bar[:, None] * (1 + strays)) & ~own)
+            near = partial_distance * (dims / end) <= bar[:, None] * (1 + strays) + noise
+            near[:, : first.shape[1]] |= sets_bar
+            pairs = np.nonzero(near & ~own)
             partial_distance = partial_distance[pairs]
         elif end < dims:
             step = q[pairs[0], done:end] - v[pairs[1], done:end]
             partial_distance = partial_distance + np.einsum("ij,ij->i", step, step)
             strays = FORGIVEN * np.sqrt(2.0 * (1 - end / dims) / end)
-            keep = partial_distance * (dims / end) <= bar[pairs[0]] * (1 + strays)
+            keep = partial_distance * (dims / end) <= bar[pairs[0]] * (1 + strays) + noise
+            early = np.flatnonzero(pairs[1] < first.shape[1])
+            keep[early] |= sets_bar[pairs[0][early], pairs[1][early]]
             pairs, partial_distance = (pairs[0][keep], pairs[1][keep]), partial_distance[keep]
         done = end
     return pairs

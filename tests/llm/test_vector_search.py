@@ -52,3 +52,14 @@ def test_most_nearest_neighbours_are_found(vectors, monkeypatch):
         assert all(abs(score - near[i]) < 1e-12 for _, i, score in own)
         hits += len({i for _, i, _ in own} & set(np.argsort(-near)[:5].tolist()))
     assert hits >= 0.9 * 5 * 60
+
+
+def test_equal_vectors_find_each_other(spark):
+    random = np.random.default_rng(8)
+    values = random.standard_normal((2000, 48))
+    values[::5] = values[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    rows = neighbours.search_near(table, F.col("vec_id") % 50 == 0).collect()
+    assert len(rows) == 40 * 5
+    for q in range(0, 2000, 50):
+        assert sorted(r.vec_id for r in rows if r.query_id == q) == [i for i in range(0, 35, 5) if i != q][:5]
