@@ -17,13 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.topk import best_of_row, block_rows, rank_best, usable
+from candlewick.llm.words import mix
 
 # Vectors read to place the centres; all vectors are indexed.
 SAMPLE = 20_000
 
-# Rows that a list has on average; a list far larger is split over several tasks.
+# Rows that a list has on average; one of more than four times as many is dealt out in parts.
 LIST_ROWS = 2048
 
+# Queries that meet a part of a list in one task, and those that are scanned at a time.
+BLOCK_QUERIES, SCANNED_QUERIES = 8192, 512
+
 # Share of all lists that a query reads.
 PROBED = 0.9
 
@@ -53,24 +57,39 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _file(batches, centres: np.ndarray, probed: int, split: int):
-    """Each vector's list, or the lists that each query reads."""
+def _own_lists(batches, centres: np.ndarray):
+    for batch in batches:
+        if batch.num_rows:
+            near = unit_rows(block_rows(pa.Table.from_batches([batch]), "vector")) @ centres.T
+            yield pa.RecordBatch.from_pydict({"list": pa.array(np.argmax(near, axis=1), pa.int64())})
+
+
+def _file(batches, centres: np.ndarray | None, probed: int, parts: np.ndarray, blocks: int):
+    """Each vector's part of its list, once for each block of queries, and all parts of the lists that a query reads."""
+    before = np.cumsum(parts) - parts
     for batch in batches:
         table = pa.Table.from_batches([batch])
         if not table.num_rows:
             continue
-        near = unit_rows(block_rows(table, "vector")) @ centres.T
-        asks = table["asks"].to_numpy()
+        near = np.zeros((table.num_rows, 1)) if centres is None else unit_rows(block_rows(table, "vector")) @ centres.T
+        mixed = mix(table["id"].to_numpy().astype(np.uint64))
         own = np.argmax(near, axis=1)
-        reads = np.argpartition(-near, probed - 1, axis=1)[:, :probed]
-        part = table["id"].to_numpy() % split
-        at = [np.arange(len(own))] + [np.repeat(np.flatnonzero(asks), probed)] * split
-        lists = [own * split + part] + [reads[asks].ravel() * split + s for s in range(split)]
-        at, role = np.concatenate(at), np.repeat([False] + [True] * split, [len(a) for a in at])
-        out = table.select(["id", "vector"]).take(pa.array(at))
-        yield from out.append_column("list", pa.array(np.concatenate(lists), pa.int64())).append_column(
-            "asks", pa.array(role)
-        ).to_batches()
+        own_part = before[own] + (mixed % parts[own].astype(np.uint64)).astype(np.int64)
+        asking = np.flatnonzero(table["asks"].to_numpy())
+        read = np.argpartition(-near[asking], probed - 1, axis=1)[:, :probed].ravel()
+        times = parts[read]
+        reader = np.repeat(np.repeat(asking, probed), times)
+        read_part = np.repeat(before[read] - np.cumsum(times) + times, times) + np.arange(len(reader))
+        at = np.concatenate([np.repeat(np.arange(len(own)), blocks), reader])
+        part = np.concatenate([np.repeat(own_part, blocks), read_part])
+        block = np.concatenate([np.tile(np.arange(blocks), len(own)), (mixed[reader] >> np.uint64(32)).astype(np.int64) % blocks])
+        asks = np.arange(len(at)) >= len(own) * blocks
+        for i in range(0, len(at), 16384):
+            some = slice(i, i + 16384)
+            out = table.select(["id", "vector"]).take(pa.array(at[some]))
+            for name, values in (("part", part), ("block", block), ("asks", asks)):
+                out = out.append_column(name, pa.array(values[some]))
+            yield from out.to_batches()
 
 
 def scan_list(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,21 +130,24 @@ def scan_list(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int)
 
 def _scan(key: tuple, left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     query_id, vec_id = left["id"].to_numpy(), right["id"].to_numpy()
-    found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(query_id) and len(vec_id):
         queries, vectors = block_rows(left, "vector"), block_rows(right, "vector")
         turn = rotation(vectors.shape[1])
-        own = query_id[:, None] == vec_id[None, :]
-        q, v = scan_list(unit_rows(queries) @ turn, unit_rows(vectors) @ turn, own, k)
-        score = np.zeros(len(q))
-        for i in range(0, len(q), 65536):
-            a, b = queries[q[i : i + 65536]], vectors[v[i : i + 65536]]
-            score[i : i + 65536] = np.einsum("ij,ij->i", a, b) / np.sqrt(
-                np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b)
-            )
-        best = best_of_row(q, score, vec_id[v], k)
-        found = [query_id[q[best]], vec_id[v[best]], score[best]]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found))))
+        turned_queries, turned = unit_rows(queries) @ turn, unit_rows(vectors) @ turn
+        for start in range(0, len(queries), SCANNED_QUERIES):
+            some = slice(start, start + SCANNED_QUERIES)
+            q, v = scan_list(turned_queries[some], turned, query_id[some, None] == vec_id[None, :], k)
+            q = q + start
+            score = np.zeros(len(q))
+            for i in range(0, len(q), 65536):
+                a, b = queries[q[i : i + 65536]], vectors[v[i : i + 65536]]
+                score[i : i + 65536] = np.einsum("ij,ij->i", a, b) / np.sqrt(
+                    np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b)
+                )
+            best = best_of_row(q, score, vec_id[v], k)
+            found.append((query_id[q[best]], vec_id[v[best]], score[best]))
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(np.concatenate(x)) for x in zip(*found)))))
 
 
 def search_near(
@@ -144,22 +166,27 @@ def search_near(
         vector.cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     ).distinct()
-    total = rows.count()
-    n_lists = max(1, min(SAMPLE // 40, total // LIST_ROWS))
-    # Beyond the number of lists that the sample can place, a list is dealt out over several tasks.
-    split = max(1, total // (n_lists * 4 * LIST_ROWS))
-    sample = rows.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow() if n_lists > 1 else None
-    centres = place_centres(unit_rows(block_rows(sample, "vector")), n_lists) if sample else None
-    if centres is None:
-        filed = rows.select("id", "vector", F.lit(0).cast("long").alias("list"), F.lit(False).alias("asks"))
-        filed = filed.unionByName(rows.where("asks").select("id", "vector", F.lit(0).cast("long").alias("list"), "asks"))
-    else:
-        file = partial(_file, centres=centres, probed=max(1, round(PROBED * n_lists)), split=split)
-        filed = rows.mapInArrow(file, "id long, vector array<double>, list long, asks boolean")
+    sizes = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).first()
+    n_lists = max(1, min(SAMPLE // 40, sizes["all"] // LIST_ROWS))
+    centres, in_list = None, np.array([sizes["all"]])
+    if n_lists > 1:
+        sample = rows.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
+        centres = place_centres(unit_rows(block_rows(sample, "vector")), n_lists)
+        in_list = np.zeros(n_lists, np.int64)
+        for row in rows.select("vector").mapInArrow(partial(_own_lists, centres=centres), "list long").groupBy("list").count().collect():
+            in_list[row["list"]] = row["count"]
+    file = partial(
+        _file,
+        centres=centres,
+        probed=max(1, round(PROBED * n_lists)),
+        parts=np.maximum(1, -(-in_list // (4 * LIST_ROWS))),
+        blocks=max(1, -(-sizes["asking"] // BLOCK_QUERIES)),
+    )
+    filed = rows.mapInArrow(file, "id long, vector array<double>, part long, block long, asks boolean")
     found = (
         filed.where("asks")
-        .groupBy("list")
-        .cogroup(filed.where("NOT asks").groupBy("list"))
+        .groupBy("part", "block")
+        .cogroup(filed.where("NOT asks").groupBy("part", "block"))
         .applyInArrow(partial(_scan, k=k), "query_id long, vec_id long, score double")
     )
     return rank_best(found, k)

@@ -63,3 +63,22 @@ def test_equal_vectors_find_each_other(spark):
     assert len(rows) == 40 * 5
     for q in range(0, 2000, 50):
         assert sorted(r.vec_id for r in rows if r.query_id == q) == [i for i in range(0, 35, 5) if i != q][:5]
+
+
+def test_no_task_gets_a_whole_large_list_or_all_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 200)
+    random = np.random.default_rng(9)
+    values = random.standard_normal((3000, 16))
+    values[:2000] = values[0] + 0.01 * values[:2000]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    whole, scan = neighbours._scan, spark.sparkContext.accumulator(0)
+
+    def measured(key, left, right, k):
+        scan.add(int(left.num_rows > 300 or right.num_rows > 600))
+        return whole(key, left, right, k)
+
+    monkeypatch.setattr(neighbours, "_scan", measured)
+    rows = neighbours.search_near(table, F.col("vec_id") % 3 == 0).collect()
+    assert len({(r.query_id, r.vec_id) for r in rows}) == len(rows) == 1000 * 5
+    assert scan.value == 0
