@@ -20,8 +20,14 @@ from candlewick.llm.surrogates import replace_personal_data
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; texts that are null or without letters go.  ``lang`` is filled in where it is null."""
-    labelled = identify_languages(docs, train_network(docs, F.lit(True)))
+    """Documents in a language; texts that are null or without letters go.  ``lang`` is filled in where it is null.
+
+    Without any labelled text to learn from, ``lang`` stays null.
+    """
+    network = train_network(docs, F.lit(True))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_languages(docs, network)
     kept = labelled.where(F.col("lang_pred") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -17,6 +17,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from candlewick.llm import bpe, language, licences, packing, repeats, restaurants, similar, surrogates
 
 WORDS = "the of and river stone cloud silver walks under seven lamps quiet morning garden letters paper".split()
@@ -144,6 +145,11 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert (rows[3].text, rows[4].text, rows[5].text) == ("", None, "")
 
 
+def test_readable_texts_without_any_label_are_kept(spark):
+    documents = table(spark, [(1, "some words"), (2, None), (3, "12 + 3"), (4, "слова")])
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_readable(spark, documents, "").collect()) == [(1, None), (4, None)]
+
+
 def test_surrogates_keep_kind_identity_and_the_rest_of_the_text(spark):
     documents = [
         (1, "Mail ann@site.org or ANN@site.org, call +1 (555) 555-1234 from 10.1.2.3."),
