@@ -44,61 +44,86 @@ _ENDINGS = {
     ("cyrillic", "female"): "на ла рия са", ("cyrillic", "male"): "н рд с к", ("cyrillic", "surname"): "енко ук ян ич",
 }
 
+# Letters from which those of other scripts than ASCII are replaced; a script not listed gets ASCII letters.
+_ALPHABETS = {
+    script: "".join(map(chr, range(first, last + 1)))
+    for script, first, last in (
+        ("Cyrillic", 0x430, 0x44F), ("Greek", 0x3B1, 0x3C9), ("Hebrew", 0x5D0, 0x5EA), ("Arabic", 0x628, 0x63A), ("Devanagari", 0x915, 0x939),
+        ("Thai", 0xE01, 0xE2E), ("Hiragana", 0x3042, 0x3093), ("Katakana", 0x30A2, 0x30F3), ("Hangul", 0xAC00, 0xADFF), ("Han", 0x4E00, 0x4FFF),
+    )
+}
+
 
 def _number(seed: Column, i: Column | int) -> Column:
     """A number below 65536 from four of the 64 hexadecimal digits of a hash, for each i."""
     return F.conv(F.substr(seed, F.pmod(F.lit(i) * 3, F.lit(61)).cast("int") + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def _respelled(value: Column, seed: Column, letters: Column | int = 26) -> Column:
-    """Other digits for digits and other ASCII letters for letters, case kept; the rest stays."""
+def _respelled(value: Column, seed: Column, letters: Column | int = 26, symbols: Column | None = None) -> Column:
+    """Other digits for digits and other letters of the same script for letters, case kept.
+
+    Symbols are replaced by some of ``symbols``, if given; otherwise they stay, as white space always does.
+    """
 
     def other(c: Column, i: Column) -> Column:
         n = _number(seed, i)
-        return (
-            F.when(c.rlike("^[0-9]$"), (n % 10).cast("string"))
-            .when(c.rlike("^[a-z]$"), F.chr(n % letters + 97))
-            .when(c.rlike("^[A-Z]$"), F.chr(n % letters + 65))
-            .otherwise(c)
-        )
+        found = F.when(c.rlike("^[0-9]$"), (n % 10).cast("string")).when(c.rlike("^[a-z]$"), F.chr(n % letters + 97))
+        found = found.when(c.rlike("^[A-Z]$"), F.chr(n % letters + 65))
+        for script, alphabet in _ALPHABETS.items():
+            letter = F.substr(F.lit(alphabet), n % len(alphabet) + 1, F.lit(1))
+            found = found.when(c.rlike(rf"^\p{{Is{script}}}$"), F.when(c.rlike(r"^\p{Lu}$"), F.upper(letter)).otherwise(letter))
+        found = found.when(c.rlike(r"^[\p{L}\p{M}\p{N}]$"), F.chr(n % 26 + 97))
+        if symbols is not None:
+            found = found.when(c.rlike(r"^\S$"), F.substr(symbols, n % F.length(symbols) + 1, F.lit(1)))
+        return found.otherwise(c)
 
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _built_name(seed: Column, script: str, ending: str) -> Column:
+def _built_name(seed: Column, script: str, ending: str, longer: Column) -> Column:
     syllables = F.array(*map(F.lit, _SYLLABLES[script].split()))
     endings = F.array(*map(F.lit, _ENDINGS[script, ending].split()))
-    parts = [F.get(syllables, _number(seed, i) % 32) for i in (0, 5, 11)]
-    return F.initcap(F.concat(*parts, F.get(endings, _number(seed, 16) % 4)))
+    parts = F.transform(F.sequence(F.lit(0), longer + 2), lambda i: F.get(syllables, _number(seed, i * 5) % 32))
+    return F.initcap(F.concat(F.array_join(parts, ""), F.get(endings, _number(seed, 16) % 4)))
+
 
+def surrogate(kind: Column, value: Column, seed: Column, longer: Column) -> Column:
+    """What replaces a value of a kind, by a hash that decides among all that would fit.
 
-def surrogate(kind: Column, value: Column, seed: Column) -> Column:
-    """What replaces a value of a kind, by a hash that decides among all that would fit."""
+    It is ``longer`` by so many syllables or digits than the format asks for.
+    """
     latin = ~value.rlike(r"\p{IsCyrillic}")
     prefix = F.regexp_extract(value, f"^({_LABEL}|AKIA|ASIA|gh[pousr]_|sk-|[A-Z]{{2}}(?=\\d{{2}}))", 1)
     rest = F.substr(value, F.length(prefix) + 1)
     letters = F.when(rest.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
+    symbols = F.when(kind == "key", "-_").otherwise("!#$%&*+-./:?@^_~")
+    more = _respelled(F.repeat(F.lit("0"), longer), F.reverse(seed))
     octets = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: (_number(seed, i) % 254 + 1).cast("string")), ".")
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .-])|\d(?=(?:[ -]?\d){12}))", 1)
-    digits = F.concat(country, _respelled(F.substr(value, F.length(country) + 1), seed))
-    address = F.concat(_respelled(F.substring_index(value, "@", 1), seed), F.lit("@"), _respelled(F.lit("mail"), F.reverse(seed)), F.lit(".example.com"))
-    found = F.when(kind == "email", address).when(kind == "ip", octets)
+    digits = F.concat(country, _respelled(F.substr(value, F.length(country) + 1), seed), more)
+    address = F.concat(
+        _respelled(F.substring_index(value, "@", 1), seed), F.lit("@"), _respelled(F.lit("mail"), F.reverse(seed)), more, F.lit(".example.com")
+    )
+    found = F.when(kind == "email", address).when(kind == "ip", F.concat(octets, F.when(longer > 0, F.concat(F.lit("."), more)).otherwise("")))
     for ending in ("female", "male", "surname"):
         found = found.when(
-            kind == ending, F.when(latin, _built_name(seed, "latin", ending)).otherwise(_built_name(seed, "cyrillic", ending))
+            kind == ending,
+            F.when(latin, _built_name(seed, "latin", ending, longer)).otherwise(_built_name(seed, "cyrillic", ending, longer)),
         )
-    return found.when(kind.isin("phone", "card", "ssn"), digits).otherwise(F.concat(prefix, _respelled(rest, seed, letters)))
+    return found.when(kind.isin("phone", "card", "ssn"), digits).otherwise(F.concat(prefix, _respelled(rest, seed, letters, symbols), more))
 
 
-def _assign(values: DataFrame, key: str, most_draws: int = 30) -> DataFrame:
+def _assign(values: DataFrame, key: str, plain_draws: int = 4) -> DataFrame:
     """(kind, value, surrogate) of distinct values: no surrogate is given twice or equals a value.
 
-    Values whose surrogate is taken draw again; only their number comes to the driver.
+    Values whose surrogate is taken draw again; only their number comes to the driver.  After ``plain_draws`` each
+    further draw is longer by one place, so there is room for any number of values.
     """
     drawn = values.select("kind", "value", F.lit(0).alias("draw"))
-    for _ in range(most_draws):
+    while True:
         seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", "draw"), 256)
-        drawn = drawn.select("kind", "value", "draw", surrogate(F.col("kind"), F.col("value"), seed).alias("surrogate")).checkpoint()
+        longer = F.greatest(F.lit(0), F.col("draw") - (plain_draws - 1))
+        drawn = drawn.select("kind", "value", "draw", surrogate(F.col("kind"), F.col("value"), seed, longer).alias("surrogate")).checkpoint()
         owners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("draw", "value"))["value"].alias("owner"))
         real = drawn.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         judged = drawn.join(owners, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
@@ -106,7 +131,6 @@ def _assign(values: DataFrame, key: str, most_draws: int = 30) -> DataFrame:
         if not judged.where("taken").count():
             return drawn.select("kind", "value", "surrogate")
         drawn = judged.select("kind", "value", (F.col("draw") + F.col("taken").cast("int")).alias("draw"))
-    raise ValueError(f"no distinct surrogates after {most_draws} draws: a kind has more values than its format allows")
 
 
 def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -167,6 +167,22 @@ def test_surrogates_keep_kind_identity_and_the_rest_of_the_text(spark):
     assert (rows[4], rows[5], rows[6]) == (None, "", "Version 2.0, part 12")
 
 
+def test_secrets_of_any_characters_are_replaced(spark):
+    # Made-up secrets.
+    secrets = ["********", "пароль", "密码密码密码", "sk-" + "_" * 20, "ñandúñandú"]
+    documents = [(i, f"password: {secret} end") for i, secret in enumerate(secrets)]
+    rows = surrogates.replace_personal_data(table(spark, documents), "k").collect()
+    new = {r.doc_id: r.text.removeprefix("password: ").removesuffix(" end") for r in rows}
+    assert all(new[i] != secret and len(new[i]) == len(secret) for i, secret in enumerate(secrets))
+
+
+def test_more_values_than_a_format_has_get_distinct_surrogates(spark):
+    # Made-up numbers: all there are of two digits.
+    numbers = spark.range(100).select(F.lit("ssn").alias("kind"), F.format_string("%02d", "id").alias("value"))
+    given = [r.surrogate for r in surrogates._assign(numbers, "k").collect()]
+    assert len(set(given)) == 100 and not set(given) & {f"{i:02}" for i in range(100)}
+
+
 def test_scores_match_counts_and_prefer_known_texts(spark):
     documents = [(i, invented(i % 7, 40)) for i in range(60)] + [(100, None), (101, "zz yy xx"), (101, "zz yy xx")]
     held = {i for i, _ in documents if i % 5 == 0 or i == 101}
