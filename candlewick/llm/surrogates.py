@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from candlewick.llm.repeats import row_key
 
 # Titles that come before a name and tell its gender.
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Signor", "господин", "г-н")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Signora", "госпожа", "г-жа")
+MALE_TITLES = ("Mr", "Mister", "Sir", "Lord", "Herr", "Monsieur", "Señor", "Sr", "Signor", "господин", "г-н")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Lady", "Dame", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Dra", "Signora", "госпожа", "г-жа")
 
-_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
+# Titles of either gender.
+OTHER_TITLES = ("Dr", "Doctor", "Doktor", "Prof", "Professor", "доктор", "профессор")
+
+_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? "
 _LABEL = r"""(?i:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 
 # Patterns by kind; where several fit, the first counts.
 KINDS = {
-    "name": rf"(?=\p{{Lu}})(?<={_TITLE})\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?=\p{{Lu}})(?<={_TITLE})(?!{_TITLE})\p{{Lu}}\p{{L}}+(?: (?!{_TITLE})\p{{Lu}}\p{{L}}+)?",
     "secret": _LABEL + r"""[^\s"',;]{6,}""",
     "key": r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z_-]{20,}",
     "email": r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)*\.\p{L}{2,}",
@@ -34,13 +37,18 @@ KINDS = {
 
 PATTERN = r"(?<![\p{L}\p{N}_])(?:" + "|".join(KINDS.values()) + ")"
 
+# A word that can be a name.
+_CAPITALISED = r"(?<![\p{L}\p{N}_])\p{Lu}\p{L}+(?![\p{L}\p{N}_])"
+
 # Syllables from which names are built, by script, and endings by gender.
 _SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha he ka ke la le lo ma me mi na ne no pa pe ra re ri sa se ta to",
     "cyrillic": "ба бе бо да де до фа фе га го ха хе ка ке ла ле ло ма ме ми на не но па пе ра ре ри са се та то",
 }
+NAME_KINDS = ("female", "male", "given", "surname")
 _ENDINGS = {
     ("latin", "female"): "na la ria sa", ("latin", "male"): "n rd s k", ("latin", "surname"): "ner man ley ton",
+    ("latin", "given"): "lin ri ve mo", ("cyrillic", "given"): "лин ри ве мо",
     ("cyrillic", "female"): "на ла рия са", ("cyrillic", "male"): "н рд с к", ("cyrillic", "surname"): "енко ук ян ич",
 }
 
@@ -105,7 +113,7 @@ def surrogate(kind: Column, value: Column, seed: Column, longer: Column) -> Colu
         _respelled(F.substring_index(value, "@", 1), seed), F.lit("@"), _respelled(F.lit("mail"), F.reverse(seed)), more, F.lit(".example.com")
     )
     found = F.when(kind == "email", address).when(kind == "ip", F.concat(octets, F.when(longer > 0, F.concat(F.lit("."), more)).otherwise("")))
-    for ending in ("female", "male", "surname"):
+    for ending in NAME_KINDS:
         found = found.when(
             kind == ending,
             F.when(latin, _built_name(seed, "latin", ending, longer)).otherwise(_built_name(seed, "cyrillic", ending, longer)),
@@ -137,7 +145,7 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     """The documents with personal data in their texts replaced, and ``replaced``, how many places that was.
 
     Finds e-mail and IP addresses, phone, card, account and social security numbers, access keys, labelled secrets and
-    names after a title, in whole texts.  A null or empty text, or one without personal data, stays as it is.  Case of
+    names after a title, in whole texts; such a name is replaced wherever else its text has it, too.  A null or empty text, or one without personal data, stays as it is.  Case of
     an e-mail address makes no difference.  All columns are returned, but one named ``replaced`` gives way.  Needs a
     checkpoint folder.
     """
@@ -154,7 +162,9 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     for name, pattern in reversed(KINDS.items()):
         fits = titled & F.col("value").rlike(r"^\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?$") if name == "name" else F.col("value").rlike(f"^(?:{pattern})$")
         kind = F.when(fits, F.lit(name)).otherwise(kind)
-    gender = F.when(F.col("before").rlike(rf"(?:{'|'.join(FEMALE_TITLES)})\.? $"), "female").otherwise("male")
+    gender = F.lit("given")
+    for name, titles in (("male", MALE_TITLES), ("female", FEMALE_TITLES)):
+        gender = F.when(F.col("before").rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.? (?:{_TITLE})*$"), name).otherwise(gender)
     words = F.split("value", " ")
     surname = F.struct(F.lit("surname").alias("kind"), F.element_at(words, -1).alias("value"))
     given = F.struct(gender.alias("kind"), F.element_at(words, 1).alias("value"))
@@ -165,16 +175,35 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     parts = places.withColumn("kind", F.coalesce(kind, F.lit("secret"))).select("key", "place", F.posexplode(parts).alias("part", "unit"))
     parts = parts.select("key", "place", "part", "unit.kind", "unit.value").checkpoint()
     given_out = _assign(parts.select("kind", "value").distinct(), key)
+    # A given name after a title of either gender is that of the same name after others.
+    gendered = given_out.where(F.col("kind").isin("female", "male")).groupBy("value").agg(F.min(F.struct("kind", "surrogate"))["surrogate"].alias("known"))
+    same = F.when(F.col("kind") == "given", F.coalesce("known", "surrogate")).otherwise(F.col("surrogate"))
+    given_out = given_out.join(gendered, "value", "left").select("kind", "value", same.alias("surrogate"))
     new = parts.join(given_out, ["kind", "value"]).groupBy("key", "place").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "surrogate"))), lambda p: p["surrogate"]), " ").alias("new")
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "surrogate"))), lambda p: p["surrogate"]), " ").alias("new"),
+        F.collect_list(F.when(F.col("kind").isin(*NAME_KINDS), F.struct("value", "surrogate"))).alias("names"),
+    )
+    new = new.groupBy("key").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "new"))), lambda p: p["new"]).alias("_new"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("_names"),
     )
-    new = new.groupBy("key").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "new"))), lambda p: p["new"]).alias("_new"))
     joined = documents.withColumn("_key", row_key(id_col, text_col)).join(new.withColumnRenamed("key", "_key"), "_key", "left")
     between = F.when(F.col("_new").isNotNull(), F.split(text, PATTERN, -1))
+
+    def renamed(gap: Column) -> Column:
+        """The text between two places with the names that its document has after titles replaced."""
+        new_word = lambda word: F.coalesce(F.get("_names.surrogate", (F.array_position("_names.value", word) - 1).cast("int")), word)
+        words = F.transform(F.regexp_extract_all(gap, F.lit(_CAPITALISED), 0), new_word)
+        return F.array_join(F.zip_with(F.split(gap, _CAPITALISED, -1), words, lambda rest, word: F.concat(rest, F.coalesce(word, F.lit("")))), "")
+
+    named = F.size("_names") > 0
+    again = F.filter(F.flatten(F.transform(between, lambda gap: F.regexp_extract_all(gap, F.lit(_CAPITALISED), 0))), lambda word: F.array_contains("_names.value", word))
+    mentions = F.when(named, F.size(again)).otherwise(0)
+    between = F.when(named, F.transform(between, renamed)).otherwise(between)
     replaced = F.array_join(F.zip_with(between, "_new", lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     return joined.select(
         *[F.coalesce(replaced, F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns],
-        F.coalesce(F.size("_new"), F.lit(0)).alias("replaced"),
+        F.coalesce(F.when(F.col("_new").isNotNull(), F.size("_new") + mentions), F.lit(0)).alias("replaced"),
     )
 
 

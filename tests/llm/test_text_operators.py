@@ -167,6 +167,17 @@ def test_surrogates_keep_kind_identity_and_the_rest_of_the_text(spark):
     assert (rows[4], rows[5], rows[6]) == (None, "", "Version 2.0, part 12")
 
 
+def test_names_are_replaced_at_all_their_places(spark):
+    # Made-up people.
+    documents = [(1, "Mrs. Anna Lind came. Lind said that Anna, not Linda, left."), (2, "Prof. Dr. Anna Lind and Sir Otto Berg. Berg slept."), (3, "Lind")]
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, documents), "k").collect()}
+    given, surname = rows[1].text.split()[1:3]
+    assert not {given, surname} & {"Anna", "Lind"}
+    assert rows[1].text == f"Mrs. {given} {surname} came. {surname} said that {given}, not Linda, left." and rows[1].replaced == 3
+    assert rows[2].text.startswith(f"Prof. Dr. {given} {surname} and Sir ") and "Berg" not in rows[2].text and "Otto" not in rows[2].text
+    assert rows[3].text == "Lind"
+
+
 def test_secrets_of_any_characters_are_replaced(spark):
     # Made-up secrets.
     secrets = ["********", "пароль", "密码密码密码", "sk-" + "_" * 20, "ñandúñandú"]
