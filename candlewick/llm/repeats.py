@@ -19,11 +19,10 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 
 def _fingerprints(lines: DataFrame, words: int) -> DataFrame:
-    """(key, id, gram, pos) of the selected grams, from (key, id, pos, line) with positions from 0."""
+    """(key, id, gram, pos) of the selected grams, from (key, id, pos, hash, n) with positions from 0 and n words."""
     half = words // 2
     text = Window.partitionBy("key").orderBy("pos")
-    measured = lines.select("key", "id", "pos", F.xxhash64("line").alias("hash"), F.length("line").alias("chars"), _words("line").alias("n"))
-    placed = measured.withColumn("at", F.sum("n").over(text) - F.col("n"))
+    placed = lines.withColumn("at", F.sum("n").over(text) - F.col("n"))
     # Every line counts at least one word, so places differ and a range of words is a range of lines.
     ahead = Window.partitionBy("key").orderBy("at").rangeBetween(0, half - 1)
     grams = placed.withColumn("size", F.sum("n").over(ahead)).withColumn("gram", F.xxhash64(F.collect_list("hash").over(ahead)))
@@ -31,9 +30,9 @@ def _fingerprints(lines: DataFrame, words: int) -> DataFrame:
     return best.where("best IS NOT NULL").select("key", "id", F.col("best.gram").alias("gram"), F.col("best.pos").alias("pos")).distinct()
 
 
-def _words(line: str) -> Column:
+def _words(line: Column) -> Column:
     """Words of a line, counted by its spaces; an empty line counts as one."""
-    return (F.length(line) - F.length(F.replace(F.col(line), F.lit(" "))) + 1).cast("long")
+    return (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).cast("long")
 
 
 def remove_repeated_lines(
@@ -48,15 +47,16 @@ def remove_repeated_lines(
     """
     documents = documents.drop("removed_lines")
     text = F.split(F.col(text_col).cast("string"), "\n", -1)
-    rows = documents.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), text.alias("lines"))
-    lines = rows.select("key", "id", F.posexplode("lines").alias("pos", "line"))
+    measured = F.transform(text, lambda line: F.struct(F.xxhash64(line).alias("hash"), _words(line).alias("n")))
+    rows = documents.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), measured.alias("lines")).dropDuplicates(["key"])
+    lines = rows.select("key", "id", F.posexplode("lines").alias("pos", "line")).select("key", "id", "pos", "line.*")
     marks = _fingerprints(lines, words)
     first = marks.groupBy("gram").agg(F.count("*").alias("uses"), F.min(F.struct("id", "key", "pos")).alias("first"))
     first = first.where("uses > 1").select("gram", F.col("first.key").alias("source"), F.col("first.pos").alias("start"))
     again = marks.join(first, "gram").where("key <> source OR pos <> start")
     again = again.groupBy("key", "source", (F.col("pos") - F.col("start")).alias("shift")).agg(F.collect_set("pos").alias("anchors"))
 
-    hashes = rows.select("key", F.transform("lines", lambda line: F.xxhash64(line)).alias("own")).dropDuplicates(["key"])
+    hashes = rows.select("key", F.col("lines.hash").alias("own"))
     sources = hashes.select(F.col("key").alias("source"), F.col("own").alias("other"))
     low = F.greatest(F.lit(0), "shift")
     high = F.least(F.size("own"), F.size("other") + F.col("shift")) - 1

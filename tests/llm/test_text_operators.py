@@ -145,6 +145,13 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert (rows[3].text, rows[4].text, rows[5].text) == ("", None, "")
 
 
+def test_repeated_rows_share_passages_with_single_ones(spark):
+    shared, later = (["\n".join(invented(seed + k, 20) for k in range(4)) for seed in (60, 70)])
+    twice = (2, "\n".join([shared, invented(93, 30), later]))
+    rows = repeats.remove_repeated_lines(table(spark, [(1, shared), twice, twice, (3, later + "\nend")])).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == [(1, shared), *[(2, invented(93, 30) + "\n" + later)] * 2, (3, "end")]
+
+
 def test_readable_texts_without_any_label_are_kept(spark):
     documents = table(spark, [(1, "some words"), (2, None), (3, "12 + 3"), (4, "слова")])
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_readable(spark, documents, "").collect()) == [(1, None), (4, None)]
