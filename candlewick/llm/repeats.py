@@ -5,6 +5,10 @@ Runs of lines are found by winnowing.  The gram of a line is the run of lines th
 is kept as a fingerprint.  So two texts that share a run of at least ``words`` words also share a fingerprint of it,
 while most grams are never sent anywhere.  Each fingerprint is joined with its first occurrence in the corpus, and the
 match is extended line by line both ways.  The later run is deleted.
+
+The first text with a fingerprint may share less of a run than a later one does.  So in texts that share fingerprints,
+the shortest runs of at least ``words`` words from each line on and up to each line are looked up as well; together they
+cover every longer run.
 """
 
 from __future__ import annotations
@@ -30,6 +34,28 @@ def _fingerprints(lines: DataFrame, words: int) -> DataFrame:
     return best.where("best IS NOT NULL").select("key", "id", F.col("best.gram").alias("gram"), F.col("best.pos").alias("pos")).distinct()
 
 
+def _later_runs(lines: DataFrame, words: int) -> DataFrame:
+    """(key, first, last) of the stretches made of runs of ``words`` words that stand earlier, from lines as above."""
+    text = Window.partitionBy("key").orderBy("pos")
+    placed = lines.withColumn("end", F.sum("n").over(text)).withColumn("at", F.col("end") - F.col("n"))
+    ahead = Window.partitionBy("key").orderBy("at").rangeBetween(0, words - 1)
+    behind = Window.partitionBy("key").orderBy("end").rangeBetween(1 - words, 0)
+    both = [
+        F.struct(F.xxhash64(F.collect_list("hash").over(w)).alias("gram"), F.min("pos").over(w).alias("first"), F.max("pos").over(w).alias("last"), F.sum("n").over(w).alias("size"))
+        for w in (ahead, behind)
+    ]
+    runs = placed.select("key", "id", F.array(*both).alias("runs")).select("key", "id", F.explode(F.array_distinct("runs")).alias("run"))
+    runs = runs.where(F.col("run.size") >= words).select("key", "id", "run.gram", "run.first", "run.last")
+    earliest = runs.groupBy("gram").agg(F.min(F.struct("id", "key", "first")).alias("source"), F.max(F.struct("id", "key", "first")).alias("latest"))
+    earliest = earliest.where("NOT source <=> latest").select("gram", F.col("source.key").alias("source"), F.col("source.first").alias("start"))
+    later = runs.join(earliest, "gram").where("key <> source OR first <> start")
+    # Runs that overlap or touch become one.
+    order = Window.partitionBy("key").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    parted = later.withColumn("new", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    return parted.withColumn("stretch", F.sum("new").over(order)).groupBy("key", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def _words(line: Column) -> Column:
     """Words of a line, counted by its spaces; an empty line counts as one."""
     return (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).cast("long")
@@ -71,7 +97,9 @@ def remove_repeated_lines(
             (F.array_min(F.filter("ends", lambda e: e > p)) - 1).alias("last"),
         ),
     )
-    runs = bounded.select("key", F.explode(F.array_distinct(run)).alias("run")).groupBy("key").agg(F.collect_set("run").alias("runs"))
+    sharing = marks.join(first, "gram", "left_semi").select("key").distinct()
+    whole = _later_runs(lines.join(sharing, "key", "left_semi"), words).select("key", F.struct("first", "last").alias("run"))
+    runs = bounded.select("key", F.explode(F.array_distinct(run)).alias("run")).union(whole).groupBy("key").agg(F.collect_set("run").alias("runs"))
 
     kept = F.filter("_lines", lambda line, p: ~F.exists("_runs", lambda r: p.between(r["first"], r["last"])))
     joined = documents.withColumn("_key", row_key(id_col, text_col)).join(runs.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), "_key", "left")

@@ -152,6 +152,15 @@ def test_repeated_rows_share_passages_with_single_ones(spark):
     assert sorted((r.doc_id, r.text) for r in rows) == [(1, shared), *[(2, invented(93, 30) + "\n" + later)] * 2, (3, "end")]
 
 
+def test_passages_go_whole_where_an_earlier_text_has_one_line_of_them(spark):
+    documents = []
+    for case in range(12):
+        lines = [invented(200 + 3 * case + k, n) for k, n in enumerate((20, 30, 20))]
+        documents += [(case, lines[1]), (100 + case, "\n".join(["b", *lines])), (200 + case, "\n".join(["c", *lines, "end"]))]
+    rows = repeats.remove_repeated_lines(table(spark, documents)).where("doc_id >= 200").collect()
+    assert [r.text for r in rows] == ["c\nend"] * 12
+
+
 def test_readable_texts_without_any_label_are_kept(spark):
     documents = table(spark, [(1, "some words"), (2, None), (3, "12 + 3"), (4, "слова")])
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_readable(spark, documents, "").collect()) == [(1, None), (4, None)]
