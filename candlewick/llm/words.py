@@ -98,6 +98,23 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) ->
     return mix(hashes), np.searchsorted(starts, offsets)
 
 
+def hash_stems(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, sizes: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the first ``sizes`` bytes of each word that :func:`hash_words` finds; 0 where a word is no longer."""
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    np.logical_not(separator[data], out=inside[1:-1])
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[offsets] = True
+    starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
+    ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
+    n = len(data)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers_of(_BASE, n), out=sums[1:])
+    back = _powers_of(pow(_BASE, -1, 1 << 64), n)[starts]
+    return np.stack(
+        [np.where(starts + k < ends, mix((sums[np.minimum(starts + k, n)] - sums[starts]) * back), np.uint64(0)) for k in sizes]
+    )
+
+
 def hash_word(word: str) -> int:
     """The hash that ``hash_words`` gives a single word."""
     data = np.frombuffer(word.encode(), dtype=np.uint8)
