@@ -5,9 +5,10 @@ field, cannot tell a quoted number from a bare one, and stops reading at the end
 of the first value, so trailing text goes unnoticed.  The trade contract needs the
 JSON type of every field, so objects are parsed once into a struct of ``variant``
 fields (bare ``NaN`` and ``Infinity`` count as numbers), and typed values and type
-checks are read from the variants without parsing again.  The text is parsed as an
-element of a list, followed by a null, and only a list of exactly these two counts:
-that refuses text before or after the object, several objects and single quotes.
+checks are read from the variants without parsing again.  The text is parsed as the
+first element of a list that ends with a hash of the text, and only a list of exactly
+these two counts.  That refuses text before or after the object, several objects and
+single quotes, and a text cannot close the list itself, as it cannot hold its own hash.
 """
 
 from __future__ import annotations
@@ -17,16 +18,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Field of the element that ends the parsed list.
+_END = "hash of the text before"
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
 
 def parse_as(text: Column, fields: str) -> Column:
     """Parse text into a struct of typed fields (``"name: type, ..."``); null unless it is one JSON object."""
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>",
-                         {"allowSingleQuotes": "false"})
+    end = F.xxhash64(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), end.cast("string"), F.lit("}]")),
+                         f"array<struct<{fields}, `{_END}`: bigint>>", {"allowSingleQuotes": "false"})
     # Named once in a lambda, so that the text is parsed once.
-    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    return F.transform(F.array(listed), lambda found: F.when((F.size(found) == 2) & (found[1][_END] == end), found[0]))[0]
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import json as J
+from candlewick.functions.rows import keep_where
 from candlewick.functions.times import iso_to_timestamp
 from candlewick.operators.ranks import values_at
 
@@ -20,13 +21,13 @@ def receipt_latencies(receipts: DataFrame) -> DataFrame:
     receive time minus the stamp in milliseconds with microsecond precision
     (negative under clock skew).
     """
-    p = J.parse_object(F.col("data"), ("updated_at", "detected_at"))
-    upd = J.as_string(p.updated_at)
-    det = J.as_string(p.detected_at)
-    stamp_text = F.when(upd.isNotNull() & (upd != ""), upd).otherwise(det)
-    stamp = F.when(J.is_object(p), iso_to_timestamp(stamp_text))
+    parsed = receipts.select("kind", "received_at", J.parse_object(F.col("data"), ("updated_at", "detected_at")).alias("_data"))
+    # The generator step keeps the parse from being copied into every expression that reads it.
+    stamps = keep_where(parsed, F.lit(True), F.col("kind"), F.col("received_at"),
+                        *[J.as_string(F.col("_data")[c]).alias(c) for c in ("updated_at", "detected_at")])
+    stamp = iso_to_timestamp(F.coalesce(F.nullif("updated_at", F.lit("")), F.col("detected_at")))
     latency = (F.unix_micros(F.col("received_at")) - F.unix_micros(stamp)) / F.lit(1000.0)
-    return receipts.select("kind", latency.alias("latency_ms"))
+    return stamps.select("kind", latency.alias("latency_ms"))
 
 
 def _targets(counts: DataFrame) -> DataFrame:
@@ -45,9 +46,9 @@ def latency_report(receipts: DataFrame) -> DataFrame:
     Receipts without a stamp count as frames but have no latency; the
     percentiles are null for a kind without latencies.  Exact at any scale:
     positions come from a global range-partitioned sort, never from one task
-    per kind.
+    per kind.  The latencies are kept by a checkpoint, as they are read twice.
     """
-    lat = receipt_latencies(receipts)
+    lat = receipt_latencies(receipts).checkpoint()
     counts = lat.groupBy("kind").agg(F.count(F.lit(1)).alias("frames"),
                                      F.count("latency_ms").alias("n"),
                                      F.max("latency_ms").alias("max_ms"))

@@ -169,31 +169,38 @@ def start_pipeline(spark: SparkSession, source: TradeSource, root: str, trigger:
     return queries
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has finished (for bounded triggers such as ``availableNow``).
+def _until(queries: list[StreamingQuery], ended) -> None:
+    """Wait until ``ended(queries)``; an error of any of them is raised.
 
-    When one fails, the others are stopped and its error is raised.
+    Only these queries are looked at: others of the same session may fail or end without any effect here.
+    In the end all are stopped.
     """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while True:
+            for q in queries:
+                if q.exception():
+                    raise q.exception()
+            running = [q for q in queries if q.isActive]
+            if not running or ended(queries):
+                break
+            running[0].awaitTermination(1)
         for q in queries:
-            q.awaitTermination()
+            if not q.isActive:
+                q.awaitTermination()
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
 
 
-def run_until_any_ends(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until every query has finished (for bounded triggers such as ``availableNow``).
+
+    When one fails, the others are stopped and its error is raised.
+    """
+    _until(queries, lambda own: not any(q.isActive for q in own))
+
+
+def run_until_any_ends(queries: list[StreamingQuery]) -> None:
     """Block until one query ends, then stop the rest; a failure is raised."""
-    try:
-        spark.streams.awaitAnyTermination()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-    for q in queries:
-        if q.exception():
-            raise q.exception()
+    _until(queries, lambda own: not all(q.isActive for q in own))

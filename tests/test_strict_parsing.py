@@ -19,7 +19,7 @@ from candlewick.streaming import jobs
 @pytest.mark.parametrize("text, accepted", [
     ('{"a": 1}', True), (' {"a": 1} ', True), ('{"a": NaN}', True), ('{"a": -Infinity}', True), ("{}", True),
     ('{"a": 1} garbage', False), ('{"a": 1}{"a": 2}', False), ('{"a": 1},{"a": 2}', False), ("{'a': 1}", False),
-    ('{"a": 1}]', False), ("null", False), ("[]", False), ('[{"a": 1}]', False), ("5", False), ("", False), (None, False),
+    ('{"a": 1},null] closes the list early', False), ('{"a": 1},{}] closes the list early', False), ('{"a": 1}]', False), ("null", False), ("[]", False), ('[{"a": 1}]', False), ("5", False), ("", False), (None, False),
 ])
 def test_only_one_whole_object_counts(spark, text, accepted):
     row = spark.createDataFrame([(text,)], "t string").select(J.is_object(J.parse_object(F.col("t"), ["a"])).alias("ok"))
@@ -60,13 +60,33 @@ def test_next_trigger_keeps_what_is_just_within_the_delay(spark, tmp_path, dedup
     assert {r.trade_id for r in spark.read.parquet(f"{tmp_path}/out").collect()} == {"first", "kept"}
 
 
-def test_failing_stream_stops_the_others(spark, tmp_path):
-    def fail(batch, batch_id):
-        raise ValueError("made to fail by the test")
+def fail(batch, batch_id):
+    raise ValueError("made to fail by the test")
 
+
+@pytest.mark.parametrize("wait", [jobs.await_all, jobs.run_until_any_ends])
+def test_failing_stream_stops_the_others(spark, tmp_path, wait):
     rate = spark.readStream.format("rate").load()
     steady = rate.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/a").start()
     failing = rate.writeStream.foreachBatch(fail).option("checkpointLocation", f"{tmp_path}/b").start()
     with pytest.raises(StreamingQueryException):
-        jobs.await_all(spark, [steady, failing])
+        wait([steady, failing])
     assert not steady.isActive
+
+
+def test_failure_of_an_unrelated_stream_is_ignored(spark, tmp_path):
+    rate = spark.readStream.format("rate").load()
+    unrelated = rate.writeStream.foreachBatch(fail).option("checkpointLocation", f"{tmp_path}/a").start()
+    with pytest.raises(StreamingQueryException):
+        unrelated.awaitTermination()
+    ending = rate.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/b").trigger(availableNow=True).start()
+    steady = rate.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/c").start()
+    jobs.run_until_any_ends([steady, ending])
+    assert not steady.isActive and steady.exception() is None
+
+
+def test_receipts_are_parsed_once(spark):
+    from candlewick.operators.monitoring import receipt_latencies
+    receipts = spark.createDataFrame([], "kind string, data string, received_at timestamp")
+    plan = receipt_latencies(receipts)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json") == 1
