@@ -165,7 +165,8 @@ def dedup_earliest_stream(stream: DataFrame, keys: Sequence[str] = ("trade_id",)
     import pandas as pd
 
     keys, order = list(keys), list(order)
-    by = [*keys, *order]
+    # Remaining columns break exact ties, as in batch.
+    by = [*keys, *order, *[c for c in stream.columns if c not in (*keys, *order)]]
 
     def earliest(chunks):
         best = None

@@ -69,6 +69,10 @@ VALID_TRADE = T.StructType([*TRADE.fields,
                             T.StructField("offset", T.LongType()),
                             T.StructField("event_time", T.TimestampType())])
 
+LATE_TRADE = T.StructType([*VALID_TRADE.fields,
+                           T.StructField("lag_ms", T.LongType()),
+                           T.StructField("newest_event_time", T.TimestampType())])
+
 SCORED_WINDOW = T.StructType([*ANOMALY.fields, T.StructField("flagged", T.BooleanType())])
 
 CHANGE_EVENT = T.StructType([

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.config import DEFAULTS
 from candlewick.schemas import TRANSPORT_RECORD
@@ -54,10 +53,11 @@ def spool_for_replay(records: DataFrame, path: str,
 
     Without an ``order``, every task writes its own rows as small files, in one job
     and without a shuffle.  With one, the table is cut into consecutive stretches
-    of ``records_per_trigger`` rows.  A file stream takes files in
-    modification-time order, so the stretches are written one after the other, each
-    by ``files_per_trigger`` tasks: raise both together for large replays.  Numbering
-    and staging run over the whole cluster (see
+    of ``records_per_trigger`` rows, each dealt to ``files_per_trigger`` files, and all
+    files are written by one parallel job.  A file stream takes files in
+    modification-time order, so their times are set afterwards, in the order of the
+    stretches; that needs a file system that stores them (local disks, HDFS).
+    Numbering runs over the whole cluster (see
     :func:`candlewick.operators.ranks.ordered_positions`).  A live feed is read
     from the broker.
     """
@@ -68,23 +68,33 @@ def spool_for_replay(records: DataFrame, path: str,
         per_file = max(1, per_trigger // files_per_trigger)
         records.write.mode("errorifexists").option("maxRecordsPerFile", per_file).parquet(path)
         return path
-    spark = records.sparkSession
-    staged = f"{path.rstrip('/')}_stretches"
     numbered = ordered_positions(records, order, "_pos")
-    numbered = numbered.withColumn("_stretch", F.floor(F.col("_pos") / F.lit(per_trigger)))
-    numbered.write.mode("errorifexists").partitionBy("_stretch").parquet(staged)
-    schema = T.StructType([*records.schema.fields, T.StructField("_pos", T.LongType())])
-    total = spark.read.schema(schema).parquet(staged).count()  # answered from the Parquet footers
-    if total == 0:
+    last = numbered.agg(F.max("_pos")).first()[0]
+    if last is None:
         records.limit(0).write.mode("errorifexists").parquet(path)
-    for stretch in range(-(-total // per_trigger)):
-        # Rows are dealt by position, so every task has some and each full stretch has the same number of files.
-        (spark.read.schema(schema).parquet(f"{staged}/_stretch={stretch}")
-         .repartitionById(files_per_trigger, (F.col("_pos") % files_per_trigger).cast("int")).drop("_pos")
-         .write.mode("append").parquet(path))
+        return path
+    stretches = last // per_trigger + 1
+    # Rows are dealt by position, so each full stretch has the same number of files and every file some rows.
+    number = F.floor(F.col("_pos") / per_trigger) * files_per_trigger + F.col("_pos") % files_per_trigger
+    (numbered.repartitionById(stretches * files_per_trigger, number.cast("int")).drop("_pos")
+     .write.mode("errorifexists").parquet(path))
+    _set_file_order(records.sparkSession, path)
     return path
 
 
+def _set_file_order(spark: SparkSession, path: str) -> None:
+    """Set the modification times of a written table's files, a millisecond apart, in the order of their tasks."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    found.sort(key=lambda f: int(f.getPath().getName().split("-")[1]))
+    first = max(f.getModificationTime() for f in found) - len(found)
+    for i, f in enumerate(found):
+        files.setTimes(f.getPath(), first + i, -1)
+    if files.getFileStatus(found[0].getPath()).getModificationTime() != first:
+        raise OSError(f"the file system of {path} does not keep modification times, which order a replay")
+
+
 def read_record_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """A spooled topic folder (see :func:`spool_for_replay`) as a stream of transport records.
 

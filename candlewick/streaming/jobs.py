@@ -19,6 +19,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.config import DEFAULTS, Settings
@@ -28,6 +30,8 @@ from candlewick.operators import contract as K
 from candlewick.operators import decode as D
 from candlewick.operators.dedup import (EXACT_STREAM_SETTINGS, dedup_earliest_stream,
                                         dedup_earliest_stream_keyed, dedup_within_watermark, inclusive)
+from candlewick.operators.publish import publish_frames
+from candlewick.schemas import TRANSPORT_RECORD
 from candlewick.sources import transport
 from candlewick.streaming import sinks
 
@@ -143,6 +147,30 @@ def start_anomalies(spark: SparkSession, source: TradeSource, scored_path: str,
     return start_query(spark, _trigger(writer, trigger, settings))
 
 
+def start_upserts(log: DataFrame, table_path: str, keys: tuple[str, ...], columns: tuple[str, ...], checkpoint: str,
+                  trigger: dict | None = None, settings: Settings = DEFAULTS) -> StreamingQuery:
+    """Keep a keyed lake table current from a stream of its update log (rows carry ``batch_id``)."""
+    writer = (log.writeStream.foreachBatch(sinks.UpsertSink(table_path, keys, columns))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger, settings).start()
+
+
+def start_late_trades(spark: SparkSession, source: TradeSource, late_path: str, checkpoint: str,
+                      on_time_path: str | None = None, trigger: dict | None = None, delay_ms: int | None = None,
+                      settings: Settings = DEFAULTS) -> StreamingQuery:
+    """Write the accepted trades that the candle and anomaly queries drop as late to a side output.
+
+    Give it the source and the records per trigger of those queries, as lateness depends on the triggers.
+    """
+    if delay_ms is None:
+        row = spark.sql(f"SELECT CAST(INTERVAL {settings.watermark_delay} AS INTERVAL DAY TO SECOND) AS delay").first()
+        delay_ms = round(row.delay.total_seconds() * 1000)
+    writer = (K.contract_trades(source.read(spark)).writeStream
+              .foreachBatch(sinks.LateTradeSink(late_path, delay_ms, on_time_path))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger, settings).start()
+
+
 @dataclass
 class PipelinePaths:
     """Output and checkpoint folders of the pipeline under one root."""
@@ -204,3 +232,75 @@ def await_all(queries: list[StreamingQuery]) -> None:
 def run_until_any_ends(queries: list[StreamingQuery]) -> None:
     """Block until one query ends, then stop the rest; a failure is raised."""
     _until(queries, lambda own: not all(q.isActive for q in own))
+
+
+@dataclass
+class PublishedTopic(TradeSource):
+    """A trade topic kept as files by :func:`start_publisher`, followed from its start."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        # The topic is a folder name, and such columns come last.
+        fields = sorted(TRANSPORT_RECORD.fields, key=lambda f: f.name == "topic")
+        records = (spark.readStream.schema(T.StructType(fields))
+                   .option("maxFilesPerTrigger", self.files_per_trigger).parquet(self.path))
+        return records.where(F.col("topic") == self.topic).select(*transport.TRANSPORT_COLUMNS)
+
+
+def start_publisher(frames: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None,
+                    settings: Settings = DEFAULTS) -> StreamingQuery:
+    """Publish the trades of a stream of venue frames, and those that can't be published to the dead-letter topic.
+
+    Both topics are files below ``topic_path``.  Spark's file sink records which files belong to finished triggers,
+    and readers go by that record, so a trigger that runs again publishes nothing twice.
+    """
+    writer = (publish_frames(frames, settings).writeStream.format("parquet").partitionBy("topic")
+              .option("path", topic_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger, settings).start()
+
+
+def run_to_end(feeder: StreamingQuery, followers: list[StreamingQuery]) -> None:
+    """Wait until ``feeder`` has ended and ``followers`` have processed all it wrote; then stop them.
+
+    If a follower fails or ends earlier, or the feeder fails, all are stopped and an error is raised.
+    """
+    def check() -> None:
+        for q in followers:
+            if q.exception():
+                raise q.exception()
+            if not q.isActive:
+                raise RuntimeError(f"streaming query {q.name or q.id} ended before all input was processed")
+
+    try:
+        while feeder.isActive:
+            feeder.awaitTermination(1)
+            check()
+        feeder.awaitTermination()
+        for q in followers:
+            check()
+            q.processAllAvailable()
+        check()
+    finally:
+        for q in (feeder, *followers):
+            if q.isActive:
+                q.stop()
+
+
+def run_market_engine(spark: SparkSession, frames: DataFrame, root: str, trigger: dict | None = None,
+                      settings: Settings = DEFAULTS, clock=None) -> PipelinePaths:
+    """Run the whole engine over a finite stream of venue frames and return where its tables are.
+
+    One query publishes trades; the raw, candle and anomaly queries follow the trade topic meanwhile.  Running it
+    again with the same ``root`` goes on where it stopped.  For an endless stream start the same queries with a
+    processing-time trigger and call :func:`run_until_any_ends`.
+    """
+    paths = PipelinePaths(root)
+    feeder = start_publisher(frames, paths.topics, paths.checkpoint_publisher, {"availableNow": True}, settings)
+    followers: list[StreamingQuery] = []
+    try:
+        source = PublishedTopic(path=paths.topics, topic=settings.trade_topic, files_per_trigger=1000)
+        followers = start_pipeline(spark, source, root, trigger or {"processingTime": "1 second"}, settings, clock=clock)
+    finally:
+        if not followers:
+            feeder.stop()
+    run_to_end(feeder, followers)
+    return paths

@@ -18,6 +18,7 @@ from candlewick.config import DEFAULTS
 from candlewick.operators import changes as CH
 from candlewick.operators import decode as D
 from candlewick.schemas import ANOMALY_COLUMNS, ANOMALY_KEY, CANDLE_COLUMNS
+from candlewick.sources.stored import latest_versions
 from candlewick.streaming import database, lake
 
 
@@ -148,6 +149,56 @@ class AnomalySink:
                 .withColumn("detected_at", F.coalesce("_first", "updated_at")).drop("_first"))
 
 
+@dataclass
+class UpsertSink:
+    """Merges each batch of an update log into a keyed lake table.
+
+    Matching keys are replaced whole, new keys inserted and nothing is deleted.  A batch may hold several versions of
+    a key; the one with the highest ``version`` counts.
+    """
+
+    table_path: str
+    keys: tuple[str, ...]
+    columns: tuple[str, ...]
+    version: str = "batch_id"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with _Persisted(latest_versions(batch, self.keys, self.columns, self.version)) as b:
+            if _has_rows(b):
+                lake.write_batch(b, self.table_path, batch_id)
+
+
+@dataclass
+class LateTradeSink:
+    """Splits trades as a watermark does: those more than ``delay_ms`` behind earlier triggers go to a side output.
+
+    The largest event time of all triggers so far is kept beside the output, one small part per trigger, so a trigger
+    that runs again compares with the same time.  ``on_time_path`` takes the other trades, if they are wanted.
+    """
+
+    late_path: str
+    delay_ms: int
+    on_time_path: str | None = None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, seen_path = batch.sparkSession, f"{self.late_path.rstrip('/')}_newest"
+        before = None
+        if batch_id > 0:
+            part = lake.part_path(seen_path, lake.batch_label(batch_id - 1))
+            before = spark.read.parquet(part).first().newest_ms
+        with _Persisted(batch) as b:
+            own = b.agg(F.max("trade_ts")).first()[0]
+            known = [ms for ms in (before, own) if ms is not None]
+            newest = F.lit(before).cast("bigint")
+            marked = b.withColumn("lag_ms", newest - F.col("trade_ts"))
+            late = F.coalesce(F.col("lag_ms") > self.delay_ms, F.lit(False))
+            lake.write_batch(marked.where(late).withColumn("newest_event_time", F.timestamp_millis(newest)), self.late_path, batch_id)
+            if self.on_time_path:
+                lake.write_batch(marked.where(~late).drop("lag_ms"), self.on_time_path, batch_id)
+        state = spark.createDataFrame([(max(known, default=None),)], "newest_ms bigint")
+        lake.write_batch(state, seen_path, batch_id)
+
+
 @dataclass
 class RecordSink:
     """Writes each batch of key/value records (and optional rejects) as files, one part per batch."""
