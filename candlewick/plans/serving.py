@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import candles as C
+from candlewick.operators import markets as M
 from candlewick.operators import serving as Q
 from candlewick.sources.stored import current_anomalies, current_candles
 
@@ -87,3 +88,13 @@ def anomalies_in_range(spark: SparkSession, data_dir: str, start="2025-03-03T00:
 def newest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest stored candles over all symbols."""
     return Q.newest_candles(current_candles(spark, data_dir))
+
+
+def rolling_day_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24-hour ticker of its symbol at every stored candle."""
+    return M.rolling_ticker(current_candles(spark, data_dir))
+
+
+def return_correlations(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
+    """How closely the hourly returns of each pair of symbols move together."""
+    return M.return_correlations(M.hourly_returns(current_candles(spark, data_dir)), min_hours)

@@ -20,6 +20,7 @@ from candlewick.operators import contract as K
 from candlewick.operators import decode as D
 from candlewick.operators import lateness as L
 from candlewick.operators.dedup import dedup_earliest
+from candlewick.operators.recovery import mend_records, recovered_trades
 from candlewick.session import new_run_dir
 from candlewick.sources.transport import read_records
 
@@ -112,6 +113,30 @@ def notional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.flagged_only(scored_windows(spark, data_dir))
 
 
+def anomaly_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outsized trades behind the flagged anomaly windows, one row per trade."""
+    unique = _stored(deduplicated_trades(spark, data_dir), "unique-trades", None)
+    windows = A.score_windows(unique, DEFAULTS.anomaly_window, DEFAULTS.anomaly_slide, DEFAULTS.zscore_threshold, DEFAULTS.min_trades)
+    return A.outsized_trades(unique, windows, DEFAULTS.anomaly_slide)
+
+
+def rejected_trade_recovery(spark: SparkSession, data_dir: str, topics_path: str | None = None) -> DataFrame:
+    """Mend refused trade records, publish those that are then right, and return them.
+
+    The recovered trades, keyed by symbol, and the records still refused, with their reason, are written as records
+    of the trade topic and of the dead-letter topic below ``topics_path``.
+    """
+    from candlewick.operators.publish import encode_trades
+    mended = _stored(mend_records(read_records(spark, data_dir)), "mended-records", None)
+    recovered = recovered_trades(mended)
+    published = encode_trades(recovered).withColumn("topic", F.lit(DEFAULTS.trade_topic))
+    refused = mended.where("still IS NOT NULL").select(F.lit(None).cast("string").alias("key"), F.to_json(F.struct("partition", "offset", "value", "reason")).alias("value"),
+                                                       F.lit(DEFAULTS.dead_letter_topic).alias("topic"))
+    (published.unionByName(refused).write.mode("errorifexists").partitionBy("topic")
+     .parquet(topics_path or new_run_dir(spark, "recovered-topics")))
+    return recovered
+
+
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector with 5-hour windows sliding by 1 hour, for sparse symbols."""
     return scored_windows(spark, data_dir, "5 hours", "1 hour")

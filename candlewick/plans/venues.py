@@ -9,6 +9,7 @@ from candlewick.functions.symbols import canonical_symbol
 from candlewick.functions.times import millis_to_timestamp
 from candlewick.operators import anomalies as A
 from candlewick.operators import candles as C
+from candlewick.operators import outages
 from candlewick.operators import venues as V
 from candlewick.operators.dedup import dedup_earliest
 from candlewick.operators.publish import encode_trades
@@ -78,3 +79,8 @@ def canonical_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured symbol spelling with its canonical BASE-QUOTE form."""
     lists = read_table(spark, data_dir, "watch_symbols")
     return lists.select("list_name", "spec", canonical_symbol("spec").alias("canonical"))
+
+
+def venue_outages(spark: SparkSession, data_dir: str, min_silence_seconds: float = 40.0) -> DataFrame:
+    """When each venue's feed was silent, and for how long."""
+    return outages.venue_outages(read_table(spark, data_dir, "venue_frames"), min_silence_seconds)
