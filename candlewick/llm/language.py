@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -199,24 +199,22 @@ def _label(batches: Iterator[pa.RecordBatch], network: ByteNetwork | None, text_
 def train_network(documents: DataFrame, may_learn: Column, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
     """A network for the languages of the labelled texts; none without any.
 
-    Reads about ``SAMPLE_PER_LANGUAGE`` texts of each language and ``SAMPLE_BYTES`` characters from the middle of
-    each, picked by a hash of the text.
+    Reads about ``SAMPLE_PER_LANGUAGE`` different texts of each language and a stretch of ``SAMPLE_BYTES`` characters
+    from each; a hash of the text picks the texts and the places.  However often a text is repeated, it counts once.
     """
     text = F.col(text_col).cast("string")
     labelled = documents.where(may_learn & F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-    counts = {row["lang"]: row["n"] for row in labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n")).collect()}
+    labelled = labelled.select(F.col(lang_col).alias("lang"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    counts = {row["lang"]: row["n"] for row in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return None
     languages = sorted(counts)
-    share = F.coalesce(*[F.when(F.col(lang_col) == x, F.lit(min(1.0, SAMPLE_PER_LANGUAGE / counts[x]))) for x in languages])
-    middle = F.greatest(F.lit(1), (F.length(text) - SAMPLE_BYTES) / 2).cast("int")
-    rows = (
-        labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20))
-        .select(F.substring(text, middle, F.lit(SAMPLE_BYTES)).alias("text"), F.col(lang_col).alias("lang"))
-        .orderBy("lang", "text")
-        .limit(2 * SAMPLE_PER_LANGUAGE * len(languages))
-        .collect()
-    )
+    share = F.coalesce(*[F.when(F.col("lang") == x, F.lit(min(1.0, SAMPLE_PER_LANGUAGE / counts[x]))) for x in languages])
+    start = F.pmod(F.shiftright("hash", 20), F.greatest(F.lit(1), F.length("text") - SAMPLE_BYTES)) + 1
+    drawn = labelled.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20))
+    drawn = drawn.groupBy("lang", "hash").agg(F.min(F.substring("text", start, F.lit(SAMPLE_BYTES))).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= 2 * SAMPLE_PER_LANGUAGE).orderBy("lang", "hash").collect()
     network = ByteNetwork(languages)
     own = {row["lang"] for row in rows}
     if own != set(languages):

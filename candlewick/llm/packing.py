@@ -11,6 +11,7 @@ laid end to end and cut anew, and the last stretch is cut into powers of two, wh
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterator
@@ -84,13 +85,27 @@ class HarmonicPacker:
                     own = []
 
 
+def added_tokens(tokenizer_file: str) -> tuple[tuple[str, int], ...]:
+    """Texts that a tokenizer's JSON file gives ids of their own, wherever they stand."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file).get("added_tokens", ()))
+
+
 @lru_cache(1)
-def _encoding(name: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=read_ranks(SparkFiles.get(name)), special_tokens={})
+def _encoding(name: str, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=read_ranks(SparkFiles.get(name)), special_tokens=dict(added))
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], name: str, added: tuple[tuple[str, int], ...], capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    encoding = _encoding(name, added)
 
+    def encode(text: str) -> list[int]:
+        if any(token in text for token, _ in added):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
 
-def _pack(batches: Iterator[pa.RecordBatch], name: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = _encoding(name).encode_ordinary
     packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 40)
     names = [field.split()[0] for field in PIECE.split(", ")]
     kinds = [pa.binary() if name == "token_ids" else pa.int64() for name in names]
@@ -113,12 +128,14 @@ def pack_documents(
     vocabulary: str,
     capacity: int = CAPACITY,
     end_id: int = 1,
+    added: tuple[tuple[str, int], ...] = (),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Pieces of tokenized documents, each with its sequence and its place there.
 
-    ``vocabulary`` is the path of a byte-level BPE rank file on the driver.  A document is its ids followed by ``end_id``,
+    ``vocabulary`` is the path of a byte-level BPE rank file on the driver, and ``added`` are texts with ids of their
+    own (see :func:`added_tokens`).  A document is its ids followed by ``end_id``,
     so an empty or null text is that id alone.  Every id lies in exactly one piece: ``start`` and ``length`` say
     where in the document, ``sequence_id`` and ``offset`` where it went, ``token_ids`` holds the ids (packed as
     little-endian unsigned 32-bit integers).  A sequence has at most ``capacity`` ids, without gaps.  Repeated
@@ -126,13 +143,14 @@ def pack_documents(
     """
     name = share_file(documents.sparkSession, vocabulary)
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(partial(_pack, name=name, capacity=capacity, end_id=end_id), PIECE)
+    return texts.mapInArrow(partial(_pack, name=name, added=added, capacity=capacity, end_id=end_id), PIECE)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document was packed, with a checksum of each piece's ids."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = pack_documents(documents, f"{folder}/byte_bpe_50k.tiktoken", added=added_tokens(f"{folder}/byte_bpe_50k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.llm.columns import numbered
+
 
 def row_key(id_col: str, text_col: str) -> Column:
     """Identifies a document by its id and text, nulls included."""
@@ -71,7 +73,7 @@ def remove_repeated_lines(
     first occurrence always stays, also within one text.  A text repeated as a whole becomes empty, a null text stays
     null.  Repeated rows are one document.  All columns are returned, but one named ``removed_lines`` gives way.
     """
-    documents = documents.drop("removed_lines")
+    documents, (id_col, text_col), names = numbered(documents.drop("removed_lines"), id_col, text_col)
     text = F.split(F.col(text_col).cast("string"), "\n", -1)
     measured = F.transform(text, lambda line: F.struct(F.xxhash64(line).alias("hash"), _words(line).alias("n")))
     rows = documents.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), measured.alias("lines")).dropDuplicates(["key"])
@@ -105,9 +107,9 @@ def remove_repeated_lines(
     joined = documents.withColumn("_key", row_key(id_col, text_col)).join(runs.select(F.col("key").alias("_key"), F.col("runs").alias("_runs")), "_key", "left")
     cleaned = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), text)).withColumn("_kept", kept)
     return cleaned.select(
-        *[F.coalesce(F.array_join("_kept", "\n"), F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns],
-        F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("removed_lines"),
-    )
+        *[F.coalesce(F.array_join("_kept", "\n"), c).alias(c) if c == text_col else F.col(c) for c in documents.columns],
+        F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)),
+    ).toDF(*names, "removed_lines")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

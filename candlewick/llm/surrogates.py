@@ -7,9 +7,13 @@ Without the key, surrogates say nothing about the values they stand for.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.columns import numbered
 from candlewick.llm.repeats import row_key
 
 # Titles that come before a name and tell its gender.
@@ -149,7 +153,7 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     an e-mail address makes no difference.  All columns are returned, but one named ``replaced`` gives way.  Needs a
     checkpoint folder.
     """
-    documents = documents.drop("replaced")
+    documents, (id_col, text_col), names = numbered(documents.drop("replaced"), id_col, text_col)
     text = F.col(text_col).cast("string")
     found = F.regexp_extract_all(text, F.lit(PATTERN), 0)
     rows = documents.select(row_key(id_col, text_col).alias("key"), found.alias("found"), text.alias("text"))
@@ -202,12 +206,20 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     between = F.when(named, F.transform(between, renamed)).otherwise(between)
     replaced = F.array_join(F.zip_with(between, "_new", lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     return joined.select(
-        *[F.coalesce(replaced, F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in documents.columns],
-        F.coalesce(F.when(F.col("_new").isNotNull(), F.size("_new") + mentions), F.lit(0)).alias("replaced"),
-    )
+        *[F.coalesce(replaced, c).alias(c) if c == text_col else F.col(c) for c in documents.columns],
+        F.coalesce(F.when(F.col("_new").isNotNull(), F.size("_new") + mentions), F.lit(0)),
+    ).toDF(*names, "replaced")
+
+
+def surrogate_key() -> str:
+    """The secret that ``SURROGATE_KEY`` of the environment holds, or a new random one.
+
+    With a key of one's own, the same value has the same surrogate in every run.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document's text with surrogates in place of personal data."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return replace_personal_data(documents, key).select("doc_id", "text", "replaced")
+    return replace_personal_data(documents, key or surrogate_key()).select("doc_id", "text", "replaced")
