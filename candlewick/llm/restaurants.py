@@ -1,14 +1,15 @@
 """Log probability of whole texts under a hierarchical Pitman-Yor model of words.
 
-Every context (the word before, filed under one of ``2**CONTEXT_BITS`` hashes) is a restaurant in which words sit at
-tables; all contexts share one parent restaurant, whose customers are their tables.  A word's probability in a context
-is what its tables there hold, discounted, plus the context's share for new tables times its probability in the
-parent.
-
-Seatings are sampled by Gibbs: how many tables a word has in a context is drawn given the tables of everything else,
-again and again, and predictive probabilities are averaged over the draws.  A word's seatings in all contexts depend on
-other words only through each restaurant's totals.  So the corpus is dealt out by word, each task samples its own words,
-and the totals, a few numbers per context, are gathered beforehand and scaled by how the task's own seatings change.
+Every preceding word is a restaurant of its own, in which the words that follow it sit at tables.  Restaurants share
+parents, whose customers are their tables: one parent for each range of preceding words, so parents grow in number with
+the corpus and each hears of about as much text.  A word's probability after another is what its tables there hold,
+discounted, plus the restaurant's share for new tables times its probability in the parent; what a parent leaves for new
+words goes by the words' counts in the whole corpus.
+
+Seatings are sampled by Gibbs, and predictive probabilities are averaged over the draws.  A range's restaurants and their
+parent lie in one task, so draws are from the joint model.  Given the parent's distribution and one auxiliary variable a
+restaurant, the words' numbers of tables are independent.  With a discount of one half their distribution has a closed
+form, from which any count is seated exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,175 +27,163 @@ from candlewick.llm.blocks import REQUEST, ask_corpus, in_blocks, merge, pack, r
 from candlewick.llm.language import fold
 from candlewick.llm.words import WHITE_SPACE, hash_words, mix, text_chunks
 
-CONTEXT_BITS = 8
-CONTEXTS = 1 << CONTEXT_BITS
-
 # Draws that are forgotten, and draws whose probabilities are averaged.
 FORGOTTEN, AVERAGED = 2, 4
 
 # Customers without a table of their own yet count as this many in each restaurant.
 STRENGTH = 1.0
 
-# The word that ends every text, and the context of every text's first word.
+# The closed form in ``draw_tables`` holds for this discount only.
+DISCOUNT = 0.5
+
+# The word that ends every text, and the one before every text's first.
 END = np.uint64(0x454E44)
 
-# Up to this many customers, numbers of tables are drawn from their exact distribution.
-EXACT = 32
+HALF = np.uint64(32)
 
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double"
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (word hash above, context below) of the words of several texts, each with its end, and their firsts."""
-    hashes, first = hash_words(data, offsets, WHITE_SPACE)
-    words = np.insert(hashes, first[1:], END)
-    first = first + np.arange(len(first))
+def _block_tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of several texts, each with its end; keys of (word before, word); and each text's first place."""
+    words, first = [], [np.zeros(1, np.int64)]
+    for _, data, offsets in text_chunks(texts["text"]):
+        hashes, starts = hash_words(data, offsets, WHITE_SPACE)
+        words.append(np.insert(hashes, starts[1:], END))
+        first.append(starts[1:] + np.arange(1, len(starts)) + first[-1][-1])
+    words, first = np.concatenate(words), np.concatenate(first)
     before = np.roll(words, 1)
     before[first[:-1]] = END
-    bits = np.uint64(CONTEXT_BITS)
-    return (words >> bits << bits) | (mix(before) >> np.uint64(64 - CONTEXT_BITS)), first
-
-
-def _block_tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, first = [], [np.zeros(1, np.int64)]
-    for _, data, offsets in text_chunks(texts["text"]):
-        own, starts = _tokens(data, offsets)
-        first.append(starts[1:] + first[-1][-1])
-        keys.append(own)
-    return np.concatenate(keys), np.concatenate(first)
+    return words, (mix(before) >> HALF << HALF) | (words >> HALF), first
 
 
 def _count_part(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """Requests for the training words of each batch."""
     for batch in batches:
         if batch.num_rows:
-            keys, _ = _block_tokens(pa.Table.from_batches([batch]))
-            yield from requests(*np.unique(keys, return_counts=True), 0, ranges, 64).to_batches()
-
-
-def _word_starts(keys: np.ndarray) -> np.ndarray:
-    words = keys >> np.uint64(CONTEXT_BITS)
-    return np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]])) if len(keys) else np.zeros(0, np.int64)
+            words, _, _ = _block_tokens(pa.Table.from_batches([batch]))
+            yield from requests(*np.unique(words, return_counts=True), 0, ranges, 64).to_batches()
 
 
 def _totals(table: pa.Table) -> pa.Table:
-    """Per context its customers and distinct words, then numbers over all words; each with its place in the list."""
     keys, counts, _ = merge(table)
-    context = (keys & np.uint64(CONTEXTS - 1)).astype(np.int64)
-    starts = _word_starts(keys)
-    tables = np.diff(np.append(starts, len(keys)))
-    values = np.concatenate(
-        [
-            np.bincount(context, weights=counts, minlength=CONTEXTS),
-            np.bincount(context, minlength=CONTEXTS),
-            [len(starts), np.sum(counts == 1), np.sum(counts == 2), np.sum(tables == 1), np.sum(tables == 2)],
-        ]
-    )
-    return pa.table({"place": pa.array(np.arange(len(values)), pa.int32()), "total": pa.array(values.astype(np.int64))})
+    return pa.table({"tokens": pa.array([int(counts.sum())]), "words": pa.array([len(keys)])})
 
 
-def _log_arrangements(discount: float) -> np.ndarray:
-    """Logarithms of the generalized Stirling numbers: ways to seat c customers at t tables."""
-    ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
-    ways[0, 0] = 0.0
-    for c in range(EXACT):
-        t = np.arange(1, c + 2)
-        with np.errstate(divide="ignore"):
-            stay = ways[c, t] + np.log(np.maximum(c - t * discount, 0.0))
-        ways[c + 1, t] = np.logaddexp(ways[c, t - 1], stay)
-    return ways
+def _log_factorial(n: np.ndarray) -> np.ndarray:
+    """By Stirling's series, from 8 numbers further on."""
+    x = n + 9.0
+    series = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return series - np.log(np.multiply.reduce([n + k for k in range(1, 9)]))
 
 
-def draw_tables(counts: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tables(counts: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Numbers of tables for ``counts`` customers of a word, given the weight of opening a new one.
 
-    Larger counts than ``EXACT`` are seated in stretches of doubling length with one chance of a new table in each.
+    With a discount of one half, c customers sit at t tables in (2c-t-1)! / ((c-t)! (t-1)!) * 4**(t-c) weighted ways.
+    Tables beyond the first are proposed by the Poisson distribution with the same mode.  The ratio of both is largest
+    at the mode, so accepting in proportion to it gives exact draws.
     """
     tables = np.minimum(counts, 1).astype(np.int64)
-    ways = _log_arrangements(discount)
-    for c in range(2, EXACT + 1):
-        own = np.flatnonzero((counts == c) | (counts > EXACT)) if c == EXACT else np.flatnonzero(counts == c)
-        if len(own):
-            t = np.arange(1, c + 1)
-            odds = ways[c, 1 : c + 1] + t * np.log(weight[own])[:, None]
-            odds = np.cumsum(np.exp(odds - odds.max(axis=1, keepdims=True)), axis=1)
-            tables[own] = 1 + np.sum(odds < random.random(len(own))[:, None] * odds[:, -1:], axis=1)
-    seated = EXACT
-    own = np.flatnonzero(counts > EXACT)
-    while len(own):
-        more = np.minimum(counts[own] - seated, seated)
-        chance = weight[own] / (weight[own] + np.maximum(seated - discount * tables[own], 1e-9))
-        tables[own] += random.binomial(more, chance)
-        seated *= 2
-        own = own[counts[own] > seated]
+    left = np.flatnonzero(counts > 1)
+    c, a = counts[left].astype(float), 4 * np.maximum(weight[left], 1e-300)
+    total = 2 * c - 1 + a
+    mode = 2 * a * c / (total + np.sqrt(total**2 - 4 * a * c))
+    step = np.log(a) - np.log(mode)
+    best = np.clip(np.ceil(mode), 1, c)
+    odds = lambda t: t * step + _log_factorial(2 * c - t - 1) - _log_factorial(c - t)
+    top = odds(best)
+    while len(left):
+        t = 1.0 + random.poisson(mode)
+        fits = t <= c
+        with np.errstate(divide="ignore"):
+            fits &= np.log(random.random(len(left))) <= odds(np.minimum(t, c)) - top
+        tables[left[fits]] = t[fits]
+        left, c, mode, step, top = (x[~fits] for x in (left, c, mode, step, top))
     return tables
 
 
-def _discount(once: int, twice: int) -> float:
-    """The usual estimate from how many are seen once and twice."""
-    return float(np.clip(once / max(1, once + 2 * twice), 0.05, 0.95))
+def average_predictions(
+    keys: np.ndarray, counts: np.ndarray, seed: int, forgotten: int = FORGOTTEN, averaged: int = AVERAGED
+) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted (word before, word) keys, seen ``counts`` times: probabilities, and shares left for new words.
 
-
-def average_predictions(keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, seed: int) -> np.ndarray:
-    """Probability of each key's word in its context, averaged over draws; ``totals`` as ``_totals`` orders them."""
+    A word's full probability is the first plus the second times its probability as a new word.
+    """
     random = np.random.default_rng(seed)
-    customers, distinct = totals[:CONTEXTS].astype(float), totals[CONTEXTS : 2 * CONTEXTS].astype(float)
-    n_words, *seen = map(int, totals[2 * CONTEXTS :])
-    discount, parent_discount = _discount(*seen[:2]), _discount(*seen[2:])
-    context = (keys & np.uint64(CONTEXTS - 1)).astype(np.int64)
-    starts = _word_starts(keys)
-    word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
-    base = 1.0 / (n_words + 1)
+    _, context = np.unique(keys >> HALF, return_inverse=True)
+    _, word = np.unique(keys & np.uint64(0xFFFFFFFF), return_inverse=True)
     counts = counts.astype(np.int64)
-    own_distinct = max(1, int(np.sum(counts > 0)))
+    customers = np.bincount(context, weights=counts)
     tables = np.minimum(counts, 1)
-    known_words = max(1, int(np.sum(np.add.reduceat(counts, starts) > 0)))
-    parent_tables, mean = np.ones(known_words), np.zeros(len(keys))
-    for draw in range(FORGOTTEN + AVERAGED):
-        # Totals of all words, taken to have grown as this task's own.
-        in_context = distinct * (tables.sum() / own_distinct)
-        all_tables = in_context.sum()
-        all_parent_tables = n_words * (parent_tables.sum() / known_words)
-        arrived = np.add.reduceat(tables, starts)
-        opened = STRENGTH + parent_discount * all_parent_tables
-        parent_tables = draw_tables(arrived, np.full(len(starts), opened * base), parent_discount, random)
-        parent = (arrived - parent_discount * parent_tables + opened * base) / (STRENGTH + all_tables)
-        new = STRENGTH + discount * in_context
-        if draw >= FORGOTTEN:
-            held = np.maximum(counts - discount * tables, 0.0)
-            mean += (held + new[context] * parent[word]) / (STRENGTH + customers[context])
-        tables = draw_tables(counts, new[context] * parent[word], discount, random)
-    return mean / AVERAGED
+    known, share = np.zeros(len(keys)), np.zeros(len(keys))
+    for draw in range(forgotten + averaged):
+        arrived = np.bincount(word, weights=tables)
+        # The parent's distribution, given that each word it knows has one table there.
+        parent = np.where(arrived > 0, random.standard_gamma(np.maximum(arrived - DISCOUNT, DISCOUNT)), 0.0)
+        fresh = random.standard_gamma(STRENGTH + DISCOUNT * np.sum(arrived > 0))
+        parent, fresh = parent / (parent.sum() + fresh), fresh / (parent.sum() + fresh)
+        own_tables = np.bincount(context, weights=tables)
+        if draw >= forgotten:
+            new = ((STRENGTH + DISCOUNT * own_tables) / (STRENGTH + customers))[context]
+            known += (counts - DISCOUNT * tables) / (STRENGTH + customers[context]) + new * parent[word]
+            share += new * fresh
+        opening = DISCOUNT * random.standard_gamma(STRENGTH / DISCOUNT + own_tables)
+        tables = draw_tables(counts, opening[context] * parent[word], random)
+    return known / averaged, share / averaged
 
 
 def _ask(texts: pa.Table, ranges: int) -> pa.Table:
-    keys, first = _block_tokens(texts)
-    distinct, at = np.unique(keys, return_inverse=True)
+    """Pairs of words go to the first ``ranges`` ranges, words to as many further ones."""
+    words, pairs, first = _block_tokens(texts)
     learns = np.repeat(~texts["held_out"].to_numpy(), np.diff(first))
-    counts = np.bincount(at, weights=learns, minlength=len(distinct)).astype(np.uint64)
-    return requests(distinct, counts, texts["block"][0].as_py(), ranges, 64)
-
-
-def _answer(table: pa.Table, totals: np.ndarray) -> pa.Table:
+    asked = []
+    for keys in (pairs, words):
+        distinct, at = np.unique(keys, return_inverse=True)
+        counts = np.bincount(at, weights=learns, minlength=len(distinct)).astype(np.uint64)
+        asked.append(requests(distinct, counts, texts["block"][0].as_py(), ranges, 64))
+    further = pa.array(asked[1]["range"].to_numpy() + np.int32(ranges), pa.int32())
+    return pa.concat_tables([asked[0], asked[1].set_column(0, "range", further)])
+
+
+def _answer(table: pa.Table, ranges: int) -> pa.Table:
+    """For words their counts; for pairs their probabilities, and for each word before the share left for new words."""
+    number = table["range"][0].as_py()
     keys, counts, places = merge(table)
-    logs = np.log10(average_predictions(keys, counts, totals, table["range"][0].as_py())).astype(np.float32)
-    starts = _word_starts(keys)
-    uses = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(keys))))
+    shares = [b""] * len(places)
+    if number < ranges:
+        known, share = (x.astype(np.float32) for x in average_predictions(keys, counts, number))
+        values = [known[at].tobytes() for at in places]
+        shares = [share[at[_firsts(keys[at])]].tobytes() for at in places]
+    else:
+        values = [pack(counts[at]) for at in places]
     return pa.table(
         {
             "block": table["block"],
             "range": table["range"],
-            "logs": pa.array([logs[at].tobytes() for at in places], pa.binary()),
-            "uses": pa.array([pack(uses[at]) for at in places], pa.binary()),
+            "values": pa.array(values, pa.binary()),
+            "shares": pa.array(shares, pa.binary()),
         }
     )
 
 
-def _tell(texts: pa.Table, told: pa.Table) -> pa.Table:
-    keys, first = _block_tokens(texts)
-    _, at = np.unique(keys, return_inverse=True)
-    logs = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in told["logs"]])[at]
-    uses = np.concatenate([unpack(x.as_py()) for x in told["uses"]])[at]
+def _firsts(pairs: np.ndarray) -> np.ndarray:
+    """Where each word before begins in sorted pairs."""
+    before = pairs >> HALF
+    return np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+
+
+def _tell(texts: pa.Table, told: pa.Table, ranges: int, size: int) -> pa.Table:
+    words, pairs, first = _block_tokens(texts)
+    of_pairs = told.filter(pc.less(told["range"], ranges))
+    of_words = told.filter(pc.greater_equal(told["range"], ranges))
+    _, at = np.unique(words, return_inverse=True)
+    uses = np.concatenate([unpack(x.as_py()) for x in of_words["values"]])[at]
+    distinct, at = np.unique(pairs, return_inverse=True)
+    starts = _firsts(distinct)
+    known, share = (np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in of_pairs[c]]) for c in ("values", "shares"))
+    share = np.repeat(share, np.diff(np.append(starts, len(distinct))))
+    chance = known[at].astype(np.float64) + share[at] * ((uses + np.float64(1)) / size)
     each = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
     return pa.table(
         {
@@ -202,7 +192,7 @@ def _tell(texts: pa.Table, told: pa.Table) -> pa.Table:
             "n_tokens": pa.array(np.diff(first)),
             "n_known": each((uses > 0).astype(np.int64)),
             "logs": each(np.log10(uses + np.float64(1))),
-            "score": each(logs.astype(np.float64)),
+            "score": each(np.log10(chance)),
         }
     )
 
@@ -219,17 +209,15 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     rows, blocks = in_blocks(documents, id_col, text_col, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     ranges = max(1, blocks // 4)
     asked = rows.where("NOT held_out").select("text").mapInArrow(partial(_count_part, ranges=ranges), REQUEST)
-    sums = asked.groupBy("range").applyInArrow(lambda table: _totals(table), "place int, total long")
-    totals = np.zeros(2 * CONTEXTS + 5, np.int64)
-    for row in sums.groupBy("place").agg(F.sum("total").alias("total")).collect():
-        totals[row["place"]] = row["total"]
-    tokens, words = int(totals[:CONTEXTS].sum()), int(totals[2 * CONTEXTS])
+    sums = asked.groupBy("range").applyInArrow(lambda table: _totals(table), "tokens long, words long")
+    tokens, words = sums.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    size = tokens + words + 1
     scored = ask_corpus(
         rows,
         partial(_ask, ranges=ranges),
-        partial(_answer, totals=totals),
-        "block int, range int, logs binary, uses binary",
-        _tell,
+        partial(_answer, ranges=ranges),
+        "block int, range int, values binary, shares binary",
+        partial(_tell, ranges=ranges, size=size),
         RESULT,
     )
     return scored.select(
@@ -238,7 +226,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
         "n_tokens",
         "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(tokens + words + 1)))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(size)))).alias("base_score"),
         "score",
     )
 
