@@ -41,6 +41,9 @@ END = np.uint64(0x454E44)
 
 HALF = np.uint64(32)
 
+# Probabilities travel as logarithms, in so many steps to a power of ten: within 0.03 % of their value.
+STEPS = 4096
+
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double"
 
 
@@ -146,15 +149,26 @@ def _ask(texts: pa.Table, ranges: int) -> pa.Table:
     return pa.concat_tables([asked[0], asked[1].set_column(0, "range", further)])
 
 
+def _pack_chances(chances: np.ndarray) -> bytes:
+    """Probabilities in two bytes each, unless they are tiny; 0 stands for 0."""
+    steps = 1 + np.round(-STEPS * np.log10(np.clip(chances, 1e-300, 1.0)))
+    return pack(np.where(chances > 0, steps, 0).astype(np.uint64))
+
+
+def _unpack_chances(data: bytes) -> np.ndarray:
+    steps = unpack(data)
+    return np.where(steps > 0, 10.0 ** ((1 - steps.astype(np.float64)) / STEPS), 0.0)
+
+
 def _answer(table: pa.Table, ranges: int) -> pa.Table:
     """For words their counts; for pairs their probabilities, and for each word before the share left for new words."""
     number = table["range"][0].as_py()
     keys, counts, places = merge(table)
     shares = [b""] * len(places)
     if number < ranges:
-        known, share = (x.astype(np.float32) for x in average_predictions(keys, counts, number))
-        values = [known[at].tobytes() for at in places]
-        shares = [share[at[_firsts(keys[at])]].tobytes() for at in places]
+        known, share = average_predictions(keys, counts, number)
+        values = [_pack_chances(known[at]) for at in places]
+        shares = [_pack_chances(share[at[_firsts(keys[at])]]) for at in places]
     else:
         values = [pack(counts[at]) for at in places]
     return pa.table(
@@ -181,9 +195,9 @@ def _tell(texts: pa.Table, told: pa.Table, ranges: int, size: int) -> pa.Table:
     uses = np.concatenate([unpack(x.as_py()) for x in of_words["values"]])[at]
     distinct, at = np.unique(pairs, return_inverse=True)
     starts = _firsts(distinct)
-    known, share = (np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in of_pairs[c]]) for c in ("values", "shares"))
+    known, share = (np.concatenate([_unpack_chances(x.as_py()) for x in of_pairs[c]]) for c in ("values", "shares"))
     share = np.repeat(share, np.diff(np.append(starts, len(distinct))))
-    chance = known[at].astype(np.float64) + share[at] * ((uses + np.float64(1)) / size)
+    chance = known[at] + share[at] * ((uses + np.float64(1)) / size)
     each = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
     return pa.table(
         {
