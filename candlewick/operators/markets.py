@@ -1,10 +1,12 @@
-"""Market measures over stored candles: rolling 24-hour tickers and correlations of returns."""
+"""Market measures over stored candles: rolling 24-hour tickers and correlations of returns; and price gaps between venues."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.venues import venue_key
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -68,3 +70,24 @@ def return_correlations(returns: DataFrame, min_hours: int = 3) -> DataFrame:
     correlation = F.try_divide(F.col("together"), F.col("alone_a") * F.col("alone_b"))
     return pairs.where(F.col("hours") >= min_hours).select(
         "symbol_a", "symbol_b", "hours", F.when(varies, correlation).alias("correlation"))
+
+
+def venue_price_spread(trades: DataFrame, window: str = "1 minute") -> DataFrame:
+    """How far the venues' volume-weighted prices of a symbol lie apart in each window that at least two of them priced.
+
+    Prices within 1e-9 of each other (relative) count as equal; of several venues with the same price the
+    alphabetically first is named.  Trades are summed up by venue before they are shuffled.
+    """
+    prices = (trades.groupBy("symbol", F.window("event_time", window).start.alias("window_start"), venue_key(F.col("exchange")).alias("venue"))
+              .agg(F.try_divide(F.sum(F.col("price") * F.col("quantity")), F.sum("quantity")).alias("price"))
+              .where("price IS NOT NULL"))
+    together = Window.partitionBy("symbol", "window_start")
+    high, low, same = F.col("high_price"), F.col("low_price"), 1e-9
+    spreads = (prices.withColumn("high_price", F.max("price").over(together)).withColumn("low_price", F.min("price").over(together))
+               .groupBy("symbol", "window_start", "high_price", "low_price")
+               .agg(F.count("*").alias("venues"),
+                    F.min(F.when(high - F.col("price") <= same * high, F.col("venue"))).alias("high_venue"),
+                    F.min(F.when(F.col("price") - low <= same * low, F.col("venue"))).alias("low_venue")))
+    spread = F.when(high - low <= same * low, 0.0).otherwise(F.try_divide(high - low, low) * 10_000)
+    return spreads.where("venues >= 2").select(
+        "symbol", "window_start", "venues", "high_venue", "high_price", "low_venue", "low_price", spread.alias("spread_bps"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import candles as C
+from candlewick.operators import incidents as I
 from candlewick.operators import markets as M
 from candlewick.operators import serving as Q
 from candlewick.sources.stored import current_anomalies, current_candles
@@ -98,3 +99,8 @@ def rolling_day_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_correlations(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
     """How closely the hourly returns of each pair of symbols move together."""
     return M.return_correlations(M.hourly_returns(current_candles(spark, data_dir)), min_hours)
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored anomalies whose windows overlap, as single incidents with the price before and after each."""
+    return I.anomaly_incidents(current_anomalies(spark, data_dir), current_candles(spark, data_dir))

@@ -19,6 +19,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import contract as K
 from candlewick.operators import decode as D
 from candlewick.operators import lateness as L
+from candlewick.operators import markets as M
 from candlewick.operators.dedup import dedup_earliest
 from candlewick.operators.recovery import mend_records, recovered_trades
 from candlewick.session import new_run_dir
@@ -200,6 +201,11 @@ def symbol_summary_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_symbol(candles, columns, keys=("symbol", "exchange")).orderBy("symbol", "exchange")
 
 
+def venue_price_spread(spark: SparkSession, data_dir: str, window: str = "1 minute") -> DataFrame:
+    """Gaps between the venues' prices for the same symbol in the same minute, from deduplicated trades."""
+    return M.venue_price_spread(deduplicated_trades(spark, data_dir), window)
+
+
 def trade_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reject reason: refused records and the first and last broker time one was seen.
 

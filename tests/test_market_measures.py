@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import markets, outages
+from candlewick.operators import incidents, markets, outages
 from candlewick.operators.recovery import mend_records, recovered_trades
 from candlewick.plans import reference_sql, trades
 from candlewick.schemas import CANDLE, TRANSPORT_RECORD
@@ -107,3 +107,51 @@ def test_accepted_recovered_and_refused_records_are_all_records(spark, sf001, tm
     counts = {r.dead: r["count"] for r in topics}
     assert recovered.count() == counts[False] > 0
     assert trades.contract_trades(spark, sf001).count() + counts[False] + counts[True] == read_records(spark, sf001).count()
+
+
+def test_incidents_equal_a_plain_loop_over_days(spark):
+    rng = random.Random(5)
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    rows = []  # made-up anomalies: (symbol, metric, start, end), some of them days long
+    for symbol in ("A", "B"):
+        for start in sorted(rng.sample(range(12 * 1440), 150)):
+            rows.append((symbol, rng.choice("pq"), start, start + rng.choice([1, 5, 60, 60, 4000 if start % 9 == 0 else 5])))
+    rows += [("C", "p", 0, 10), ("C", "q", 0, 10), ("C", "p", 10, 12), ("C", "p", 13, 14)]
+    anomalies = spark.createDataFrame([(s, m, at(a), at(b), float(a), at(b)) for s, m, a, b in rows],
+                                      "symbol string, metric string, window_start timestamp, window_end timestamp, zscore double, detected_at timestamp")
+    expected = []
+    for symbol, _, start, end in sorted(rows, key=lambda r: (r[0], r[2])):
+        if expected and expected[-1][0] == symbol and start <= expected[-1][2]:
+            _, first, last, n = expected.pop()
+            expected.append((symbol, first, max(last, end), n + 1))
+        else:
+            expected.append((symbol, start, end, 1))
+    prices = candles(spark, [("C", -61, 1.0, 1.0), ("C", -60, 5.0, 1.0), ("C", 12, 8.0, 1.0), ("C", 13, 6.0, 1.0), ("C", 74, 9.0, 1.0)])
+    got = incidents.anomaly_incidents(anomalies, prices).collect()
+    assert_rows_equal([(r.symbol, r.started_at, r.ended_at, r.anomalies) for r in got], [(s, at(a), at(b), n) for s, a, b, n in expected])
+    around = {r.started_at: (r.price_before, r.price_after, r.move_pct) for r in got if r.symbol == "C"}
+    assert around == {at(0): (5.0, 6.0, pytest.approx(20)), at(13): (8.0, None, None)}
+
+
+def test_spreads_equal_a_plain_query_over_deduplicated_trades(spark):
+    from tests.conftest import data_root
+    for which in ("sf0.01", "odd"):
+        data_dir = f"{data_root()}/{which}"
+        expected = duck_rows(data_dir, f"""
+            WITH t AS ({reference_sql.all_queries()['trade_dedup']}), p AS (
+              SELECT symbol, time_bucket(INTERVAL 1 MINUTE, event_time) AS w, lower(trim(exchange)) AS venue,
+                     sum(price * quantity) / sum(quantity) AS price
+              FROM t GROUP BY ALL HAVING sum(quantity) <> 0
+            ), b AS (SELECT symbol, w, count(*) AS n, max(price) AS high, min(price) AS low FROM p GROUP BY ALL HAVING count(*) > 1)
+            SELECT symbol, w, n, min(venue) FILTER (price >= high * (1 - 1e-9)), high, min(venue) FILTER (price <= low * (1 + 1e-9)), low,
+                   CASE WHEN high <= low * (1 + 1e-9) THEN 0 ELSE (high - low) / low * 10000 END
+            FROM b JOIN p USING (symbol, w) GROUP BY ALL""")
+        assert len(expected) > 0
+        assert_rows_equal(trades.venue_price_spread(spark, data_dir).collect(), expected)
+
+
+def test_equal_prices_name_the_first_venue(spark):
+    rows = [(v, START, p, q) for v, p, q in [(" Kraken", 2.0, 1.0), ("binance", 2.0 + 1e-12, 3.0), ("KRAKEN", 2.0, 1.0), ("idle", 9.0, 0.0)]]
+    made_up = spark.createDataFrame(rows, "exchange string, event_time timestamp, price double, quantity double").withColumn("symbol", F.lit("A"))
+    row = markets.venue_price_spread(made_up).first()
+    assert (row.venues, row.high_venue, row.low_venue, row.spread_bps) == (2, "binance", "binance", 0.0)
