@@ -12,6 +12,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import incidents as I
 from candlewick.operators import markets as M
 from candlewick.operators import serving as Q
+from candlewick.operators import turnover as T
 from candlewick.sources.stored import current_anomalies, current_candles
 
 # Headline market and chart range used when a caller gives none.
@@ -104,3 +105,8 @@ def return_correlations(spark: SparkSession, data_dir: str, min_hours: int = 3)
 def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored anomalies whose windows overlap, as single incidents with the price before and after each."""
     return I.anomaly_incidents(current_anomalies(spark, data_dir), current_candles(spark, data_dir))
+
+
+def asset_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each asset is traded per day, in dollars, over all its stored markets."""
+    return T.asset_turnover(current_candles(spark, data_dir))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators import incidents, markets, outages
+from candlewick.operators import incidents, markets, outages, turnover
 from candlewick.operators.recovery import mend_records, recovered_trades
 from candlewick.plans import reference_sql, trades
 from candlewick.schemas import CANDLE, TRANSPORT_RECORD
@@ -155,3 +155,19 @@ def test_equal_prices_name_the_first_venue(spark):
     made_up = spark.createDataFrame(rows, "exchange string, event_time timestamp, price double, quantity double").withColumn("symbol", F.lit("A"))
     row = markets.venue_price_spread(made_up).first()
     assert (row.venues, row.high_venue, row.low_venue, row.spread_bps) == (2, "binance", "binance", 0.0)
+
+
+def test_turnover_converts_by_the_latest_close_however_old(spark):
+    day = 1440
+    rows = [("BTC-USD", 0, 100.0, 1.0), ("BTC-EUR", 5, 50.0, 2.0), ("ETH-EUR", 4, 3.0, 1.0), ("ETH-EUR", 3 * day, 4.0, 5.0),
+            ("BTC-USD", 3 * day + 1, float("nan"), 0.0), ("ETH-BTC", 3 * day + 2, 0.5, 2.0), ("ETH-XYZ", 3 * day, 1.0, 1.0),
+            ("ETH", 0, 1.0, 1.0), ("A-B-C", 0, 1.0, 1.0), ("-USD", 0, 1.0, 1.0), ("OLD-USD", 9 * day, 1.0, 0.0)]
+    got = {((r.trade_date - START.date()).days, r.asset): (r.markets, r.turnover_usd, r.unconverted, r.share)
+           for r in turnover.asset_turnover(candles(spark, rows)).collect()}
+    assert got == {
+        (0, "BTC"): (2, pytest.approx(100 + 50 * 2 * 2), 0, pytest.approx(1)),
+        (0, "ETH"): (1, 0.0, 1, 0.0),  # the first price in EUR comes a minute later
+        (3, "BTC"): (1, 0.0, 1, 0.0),
+        (3, "ETH"): (3, pytest.approx(4 * 5 * 2 + 0.5 * 2 * 100), 1, pytest.approx(1)),
+        (9, "OLD"): (1, 0.0, 0, None),
+    }
