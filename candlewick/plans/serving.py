@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import candles as C
+from candlewick.operators import history as H
 from candlewick.operators import incidents as I
 from candlewick.operators import markets as M
 from candlewick.operators import serving as Q
 from candlewick.operators import turnover as T
 from candlewick.sources.stored import current_anomalies, current_candles
+from candlewick.sources.tables import read_table
 
 # Headline market and chart range used when a caller gives none.
 DEFAULT_SYMBOL = "BTC-USD"
@@ -110,3 +112,8 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each asset is traded per day, in dollars, over all its stored markets."""
     return T.asset_turnover(current_candles(spark, data_dir))
+
+
+def candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each stored candle with the time it was valid, so a backtest sees what was known then."""
+    return H.candle_history(read_table(spark, data_dir, "candle_updates"))
