@@ -108,16 +108,18 @@ class AnomalySink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         cols = [*ANOMALY_COLUMNS, "flagged"]
         with _Persisted(batch.select(*cols)) as b:
-            if not _has_rows(b):
+            flagged_start = F.when(F.col("flagged"), F.col("window_start"))
+            rows, first, last = b.agg(F.count("*"), F.min(flagged_start), F.max(flagged_start)).first()
+            if not rows:
                 return
             lake.write_batch(b, self.scored_path, batch_id)
-            flagged = b.where(F.col("flagged")).drop("flagged")
-            if not _has_rows(flagged):
+            if first is None:
                 return
+            flagged = b.where(F.col("flagged")).drop("flagged")
             spark = batch.sparkSession
             micros = batch_write_time(spark, self.table_path, batch_id, self.clock)
             stamped = flagged.withColumn("updated_at", F.timestamp_micros(F.lit(micros)))
-            stamped = self._with_detected_at(spark, stamped, batch_id)
+            stamped = self._with_detected_at(stamped, batch_id, first, last)
             lake.write_batch(stamped, self.table_path, batch_id)
             if self.changes_path:
                 ev = stamped.select(F.lit("anomaly").alias("event"), "symbol", "window_start",
@@ -128,18 +130,17 @@ class AnomalySink:
                 database.upsert_batch(flagged, write_time=F.timestamp_micros(F.lit(micros)), keys=ANOMALY_KEY,
                                       keep_first=("detected_at",), **self.jdbc)
 
-    def _with_detected_at(self, spark, stamped: DataFrame, batch_id: int) -> DataFrame:
+    def _with_detected_at(self, stamped: DataFrame, batch_id: int, first, last) -> DataFrame:
         """Take ``detected_at`` from the key's earliest stored version, else this batch's time.
 
         An earlier version of a key has the same ``window_start``, so only
-        versions inside this batch's window-start range are read; the range
+        versions inside this batch's window-start range, ``first`` to ``last``, are read; the range
         reaches the Parquet scan and row-group statistics skip the parts of
         long-closed windows, so the read does not grow with the table's age.
         """
-        lo, hi = stamped.agg(F.min("window_start"), F.max("window_start")).first()
         try:
-            earlier = (lake.read_versions(spark, self.table_path, before_batch=batch_id)
-                       .where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
+            earlier = (lake.read_versions(stamped.sparkSession, self.table_path, before_batch=batch_id)
+                       .where(F.col("window_start").between(F.lit(first), F.lit(last)))
                        .groupBy(*ANOMALY_KEY).agg(F.min("detected_at").alias("_first")))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
