@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.config import DEFAULTS
 from candlewick.operators import decode as D
 from candlewick.plans import trades
 from candlewick.schemas import ANOMALY_COLUMNS, ANOMALY_KEY, CANDLE_COLUMNS, CANDLE_KEY
@@ -232,3 +233,17 @@ def test_exact_dedup_settings_apply_only_while_a_query_starts(spark):
     q = jobs.start_dedup(spark, jobs.TradeSource(path=live), f"{run}/out", f"{run}/ck", ONCE)
     q.awaitTermination()
     assert {k: spark.conf.get(k, None) for k in EXACT_STREAM_SETTINGS} == before
+
+
+def test_partitions_of_a_stream_suit_its_triggers_and_not_the_session(spark, sf001):
+    run = new_run_dir(spark, "test-partitions")
+    src = jobs.TradeSource(path=spooled(spark, sf001, run), files_per_trigger=1000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        jobs.start_anomalies(spark, src, f"{run}/scored", f"{run}/anomalies", f"{run}/ck", trigger=ONCE).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for operator in glob.glob(f"{run.replace('file:', '')}/ck/state/*"):
+        assert len(glob.glob(f"{operator}/[0-9]*")) == DEFAULTS.trigger_partitions
