@@ -247,3 +247,15 @@ def test_partitions_of_a_stream_suit_its_triggers_and_not_the_session(spark, sf0
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for operator in glob.glob(f"{run.replace('file:', '')}/ck/state/*"):
         assert len(glob.glob(f"{operator}/[0-9]*")) == DEFAULTS.trigger_partitions
+
+
+def test_shares_of_a_topic_hold_every_record_once_under_the_cap(spark, sf001):
+    run = new_run_dir(spark, "test-shares")
+    records = transport.read_records(spark, sf001)
+    paths = transport.spool_in_shares(records, f"{run}/topic", 3, 700)
+    assert len(paths) == 3
+    for path in paths:
+        files = glob.glob(f"{path.replace('file:', '')}/*.parquet")
+        assert files and all(spark.read.parquet(f).count() <= 700 for f in files)
+    shares = [spark.read.parquet(path).select(*transport.TRANSPORT_COLUMNS) for path in paths]
+    assert_rows_equal(shares[0].union(shares[1]).union(shares[2]).collect(), records.collect())
