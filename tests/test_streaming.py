@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import os
 import shutil
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -249,6 +250,27 @@ def test_partitions_of_a_stream_suit_its_triggers_and_not_the_session(spark, sf0
         assert len(glob.glob(f"{operator}/[0-9]*")) == DEFAULTS.trigger_partitions
 
 
+def jobs_of(spark, action):
+    """How many Spark jobs an action runs."""
+    group = f"test-{uuid.uuid4()}"
+    spark.sparkContext.setJobGroup(group, "count jobs")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_sinks_write_a_trigger_in_few_jobs(spark):
+    run = new_run_dir(spark, "test-jobs")
+    rows = spark.range(0, 10, 1, 2).selectExpr("CAST(id AS string) AS trade_id", "id * 1000 AS trade_ts").localCheckpoint()
+    assert jobs_of(spark, lambda: sinks.RecordSink(f"{run}/records")(rows, 0)) == 1
+    late = sinks.LateTradeSink(f"{run}/late", 1000)
+    late(rows, 0)
+    assert jobs_of(spark, lambda: late(rows, 1)) == 2
+    assert lake.read_versions(spark, f"{run}/late").count() == 8
+
+
 def test_shares_of_a_topic_hold_every_record_once_under_the_cap(spark, sf001):
     run = new_run_dir(spark, "test-shares")
     records = transport.read_records(spark, sf001)
