@@ -281,3 +281,26 @@ def test_shares_of_a_topic_hold_every_record_once_under_the_cap(spark, sf001):
         assert files and all(spark.read.parquet(f).count() <= 700 for f in files)
     shares = [spark.read.parquet(path).select(*transport.TRANSPORT_COLUMNS) for path in paths]
     assert_rows_equal(shares[0].union(shares[1]).union(shares[2]).collect(), records.collect())
+
+
+def test_anomaly_sink_reads_only_parts_with_the_same_windows(spark):
+    run = new_run_dir(spark, "test-anomaly-parts")
+    schema = "symbol string, window_start timestamp, window_end timestamp, metric string, value double, " \
+             "mean double, stddev double, zscore double, flagged boolean"
+    start = dt.datetime(2025, 3, 3)
+
+    def batch(hour):
+        w = start + dt.timedelta(hours=hour)
+        return spark.createDataFrame([("S", w, w + dt.timedelta(minutes=5), "m", 10.0, 1.0, 2.0, 4.5, True)], schema)
+
+    clock = iter(range(1_000_000, 99_000_000, 1_000_000))
+    sink = sinks.AnomalySink(f"{run}/scored", f"{run}/anomalies", clock=lambda: next(clock))
+    for number in range(3):
+        sink(batch(number), number)
+    # Reading the part of another hour would fail from here on.
+    for file in glob.glob(f"{run.replace('file:', '')}/anomalies/part=b{1:012d}/*.parquet"):
+        with open(file, "wb") as damaged:
+            damaged.write(b"damaged by the test")
+    sink(batch(0), 3)
+    stored = spark.read.parquet(lake.part_path(f"{run}/anomalies", lake.batch_label(3))).first()
+    assert (stored.detected_at.second, stored.updated_at.second) == (1, 4)
