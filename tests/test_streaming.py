@@ -304,3 +304,11 @@ def test_anomaly_sink_reads_only_parts_with_the_same_windows(spark):
     sink(batch(0), 3)
     stored = spark.read.parquet(lake.part_path(f"{run}/anomalies", lake.batch_label(3))).first()
     assert (stored.detected_at.second, stored.updated_at.second) == (1, 4)
+
+
+def test_dedup_state_on_a_local_disk_has_one_checksum_per_file(spark, sf001):
+    run = new_run_dir(spark, "test-state-files")
+    jobs.start_dedup(spark, jobs.TradeSource(path=spooled(spark, sf001, run)), f"{run}/out", f"{run}/ck", ONCE).awaitTermination()
+    files = [name for _, _, names in os.walk(f"{run.replace('file:', '')}/ck/state") for name in names if ".delta" in name]
+    deltas = [name for name in files if name.endswith(".delta")]
+    assert deltas and len(files) == 2 * len(deltas)
