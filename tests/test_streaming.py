@@ -312,3 +312,12 @@ def test_dedup_state_on_a_local_disk_has_one_checksum_per_file(spark, sf001):
     files = [name for _, _, names in os.walk(f"{run.replace('file:', '')}/ck/state") for name in names if ".delta" in name]
     deltas = [name for name in files if name.endswith(".delta")]
     assert deltas and len(files) == 2 * len(deltas)
+
+
+def test_exact_dedup_shuffles_a_trigger_once(spark, sf001):
+    run = new_run_dir(spark, "test-dedup-shuffles")
+    q = jobs.start_dedup(spark, jobs.TradeSource(path=spooled(spark, sf001, run), files_per_trigger=1000), f"{run}/out", f"{run}/ck", ONCE)
+    q.awaitTermination()
+    plan = q._jsq.explainInternal(False)
+    assert "StreamingDeduplicateWithinWatermark" in plan
+    assert plan.count("Exchange ") == 1
