@@ -321,3 +321,16 @@ def test_exact_dedup_shuffles_a_trigger_once(spark, sf001):
     plan = q._jsq.explainInternal(False)
     assert "StreamingDeduplicateWithinWatermark" in plan
     assert plan.count("Exchange ") == 1
+
+
+def test_anomaly_sink_writes_each_output_in_one_job(spark):
+    run = new_run_dir(spark, "test-anomaly-jobs")
+    schema = "symbol string, window_start timestamp, window_end timestamp, metric string, value double, " \
+             "mean double, stddev double, zscore double, flagged boolean"
+    w = dt.datetime(2025, 3, 3)
+    rows = spark.createDataFrame([("S", w, w + dt.timedelta(minutes=5), "m", 10.0, 1.0, 2.0, 4.5, True),
+                                  ("T", w, w + dt.timedelta(minutes=5), "m", 10.0, 1.0, 9.0, 1.0, False)], schema).localCheckpoint()
+    sink = sinks.AnomalySink(f"{run}/scored", f"{run}/anomalies", f"{run}/changes")
+    assert jobs_of(spark, lambda: sink(rows, 0)) == 3
+    assert jobs_of(spark, lambda: sink(rows.where("NOT flagged"), 1)) == 1
+    assert [lake.read_versions(spark, f"{run}/{name}").count() for name in ("scored", "anomalies", "changes")] == [3, 1, 1]
