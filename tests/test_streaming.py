@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 import os
 import shutil
 import uuid
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.config import DEFAULTS
 from candlewick.operators import decode as D
 from candlewick.plans import trades
-from candlewick.schemas import ANOMALY_COLUMNS, ANOMALY_KEY, CANDLE_COLUMNS, CANDLE_KEY
+from candlewick.schemas import ANOMALY_COLUMNS, ANOMALY_KEY, CANDLE, CANDLE_COLUMNS, CANDLE_KEY
 from candlewick.session import new_run_dir
 from candlewick.sources import transport
 from candlewick.streaming import jobs, lake, sinks
@@ -334,3 +335,18 @@ def test_anomaly_sink_writes_each_output_in_one_job(spark):
     assert jobs_of(spark, lambda: sink(rows, 0)) == 3
     assert jobs_of(spark, lambda: sink(rows.where("NOT flagged"), 1)) == 1
     assert [lake.read_versions(spark, f"{run}/{name}").count() for name in ("scored", "anomalies", "changes")] == [3, 1, 1]
+
+
+def test_candle_sink_writes_the_events_of_a_small_batch_as_one_file(spark):
+    run = new_run_dir(spark, "test-event-files")
+    w = dt.datetime(2025, 3, 3)
+    rows = [(f"S{i}", w, w + dt.timedelta(minutes=1), *[1.0] * 8, 1) for i in range(40)]
+    batch = spark.createDataFrame(rows, CANDLE).repartition(4, "symbol")
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    sinks.CandleSink(f"{run}/candles", f"{run}/changes")(batch, 0)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+    local = run.replace("file:", "")
+    assert len(glob.glob(f"{local}/candles/part=*/*.parquet")) == 4
+    assert len(glob.glob(f"{local}/changes/event=candle/part=*/*.parquet")) == 1
+    events = lake.read_versions(spark, f"{run}/changes").collect()
+    assert sorted(json.loads(e.data)["symbol"] for e in events) == sorted(r[0] for r in rows)
