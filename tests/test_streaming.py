@@ -350,3 +350,12 @@ def test_candle_sink_writes_the_events_of_a_small_batch_as_one_file(spark):
     assert len(glob.glob(f"{local}/changes/event=candle/part=*/*.parquet")) == 1
     events = lake.read_versions(spark, f"{run}/changes").collect()
     assert sorted(json.loads(e.data)["symbol"] for e in events) == sorted(r[0] for r in rows)
+
+
+def test_lake_parts_on_a_local_disk_have_no_checksum_files(spark):
+    run = new_run_dir(spark, "test-part-files")
+    for _ in range(2):
+        lake.write_batch(spark.range(0, 10, 1, 2), f"{run}/t", 0)
+    names = [name for _, _, names in os.walk(f"{run.replace('file:', '')}/t") for name in names]
+    assert len(names) == 2 and all(name.endswith(".parquet") for name in names)
+    assert lake.read_versions(spark, f"{run}/t").count() == 10
